@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC time, adaptive execution with skew-join
 # splitting, and ANSI casts (bad text becomes NULL only through try_* calls).
@@ -51,3 +51,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="partsledger-ckpt-"))
         return sc.getCheckpointDir()
     raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and read it back.
+
+    Used where several outputs read one expensive intermediate result: the
+    checkpoint cuts the lineage, so a lost executor recomputes from the
+    checkpoint files rather than from the source scans.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
