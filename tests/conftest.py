@@ -65,7 +65,7 @@ def _norm(value):
     if isinstance(value, float):
         if math.isnan(value):
             return ("nan",)
-        return ("float", round(value, 6))
+        return ("float", value)
     if isinstance(value, int):
         return ("num", decimal.Decimal(value).normalize())
     if isinstance(value, dt.datetime):
@@ -84,7 +84,20 @@ def _norm(value):
 
 
 def _sort_key(row):
-    return tuple((v is None, repr(v)) for v in row)
+    return tuple((v is None, f"{v[1]:.6g}" if _is_float(v) else repr(v)) for v in row)
+
+
+def _is_float(v) -> bool:
+    return isinstance(v, tuple) and len(v) == 2 and v[0] == "float"
+
+
+def _close(a, b) -> bool:
+    """Equal, with floats compared to a relative tolerance of 1e-9."""
+    if _is_float(a) and _is_float(b):
+        return math.isclose(a[1], b[1], rel_tol=1e-9, abs_tol=1e-12)
+    if isinstance(a, tuple) and isinstance(b, tuple) and len(a) == len(b) and not _is_float(a):
+        return all(_close(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def assert_same_rows(df, folder: str, sql: str, ordered: bool = False, ignore: tuple[str, ...] = ()) -> None:
@@ -103,4 +116,4 @@ def assert_same_rows(df, folder: str, sql: str, ordered: bool = False, ignore: t
         want.sort(key=_sort_key)
     assert len(got) == len(want), (len(got), len(want))
     for g, w in zip(got, want):
-        assert g == w, (g, w)
+        assert _close(g, w), (g, w)
