@@ -43,6 +43,12 @@ def sf_mid() -> str:
     return os.path.join(data_root(), "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd() -> str:
+    """Small copy of the tables with NULLs, repeated rows and repeated keys."""
+    return os.path.join(data_root(), "odd")
+
+
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
@@ -73,7 +79,7 @@ def _norm(value):
             value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return ("ts", value)
     if isinstance(value, dict):
-        return tuple(_norm(v) for v in value.values())
+        return tuple(sorted(((k, _norm(v)) for k, v in value.items()), key=repr))
     if hasattr(value, "asDict"):
         return tuple(_norm(v) for v in value)
     if isinstance(value, (list, tuple)):
