@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from partsledger.operators import attribution as A
 from partsledger.operators import quotes as Q
 from partsledger.operators.rules import validate_rule_data as check_rules
+from partsledger.plans import files as files
 from partsledger.plans import history as hist
 from partsledger.sources import mail as M
 from partsledger.sources.tables import read_table
@@ -76,3 +77,27 @@ def normalize_quote_parts(spark: SparkSession, root: str) -> DataFrame:
 
 def quote_price_lookup(spark: SparkSession, root: str) -> DataFrame:
     return Q.quote_price_lookup(normalize_quote_parts(spark, root), hist.current_prices(spark, root))
+
+
+def _attribution(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """Messages, attachments, supplier, brand, currency and terms of every mail attachment."""
+    messages = scan_messages(spark, root)
+    suppliers = _suppliers(spark, root)
+    attachments = explode_attachments(spark, root)
+    attributed = A.attribute_suppliers(messages, A.resolve_forwards(messages), suppliers)
+    brands = A.attribute_brands(attachments, messages, attributed, suppliers, _brands(spark, root))
+    currencies = A.attribute_currencies(
+        attachments, messages, attributed, brands, A.currency_options(suppliers),
+        files.currency_evidence(spark, root), read_table(spark, root, "currency_rules"),
+    )
+    terms = A.resolve_terms(attributed, brands, currencies, suppliers)
+    return {"messages": messages, "attachments": attachments, "attributed": attributed, "brands": brands,
+            "currencies": currencies, "terms": terms, "suppliers": suppliers}
+
+
+def attribute_currencies(spark: SparkSession, root: str) -> DataFrame:
+    return _attribution(spark, root)["currencies"]
+
+
+def resolve_terms(spark: SparkSession, root: str) -> DataFrame:
+    return _attribution(spark, root)["terms"]
