@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from partsledger.operators import archive as R
 from partsledger.operators import layout as L
 from partsledger.operators import standardize as N
 from partsledger.plans import files as files
@@ -45,3 +46,21 @@ def ingest_mail_price_lists(spark: SparkSession, root: str) -> DataFrame:
     )
     admitted = mail_files(spark, root, lay)
     return N.standard_rows(kept, columns, prices, admitted, lay["brands"])
+
+
+def _archive_files(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "landed_files").where(F.col("channel") == "archive")
+
+
+def admitted_archive_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every archive file with its parsed list metadata and the reason it is refused, if any."""
+    named = R.parse_archive_names(_archive_files(spark, root).select("file_id", "filename"))
+    return R.admit_archive_files(named, read_table(spark, root, "supplier_rules"), read_table(spark, root, "brand_rules"))
+
+
+def load_price_archive(spark: SparkSession, root: str) -> DataFrame:
+    return R.load_price_archive(_archive_files(spark, root), admitted_archive_files(spark, root))
+
+
+def unloaded_lists(spark: SparkSession, root: str, by: str = "key") -> DataFrame:
+    return R.unloaded_lists(admitted_archive_files(spark, root), read_table(spark, root, "price_lists"), by)

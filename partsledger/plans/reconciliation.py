@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partsledger.functions.grouping import collect_top_k
+from partsledger.operators import exports as X
 from partsledger.operators import reconcile as R
+from partsledger.session import materialize
 from partsledger.sources.tables import read_table
 
 
@@ -167,3 +169,41 @@ def part_price_history(spark: SparkSession, root: str) -> DataFrame:
         "part_number", "price_list_id", "source_row_number", "price_list_seq", "supplier", "brand",
         "currency", "valid_from_date", F.col("price").cast("decimal(15,4)").alias("price"),
     ).orderBy(F.col("valid_from_date").desc(), "price_list_seq", "source_row_number")
+
+
+def publish_price_exports(spark: SparkSession, root: str) -> DataFrame:
+    """Manifest of the standard CSV export of every reconciled list."""
+    items = reconciled_items(spark, root)
+    return X.export_manifest(items, _lists(spark, root), read_table(spark, root, "brand_rules"))
+
+
+def write_price_exports(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Write every reconciled list as a standard CSV under ``out`` and return the manifest."""
+    items = reconciled_items(spark, root)
+    lists = _lists(spark, root)
+    manifest = materialize(X.export_manifest(items, lists, read_table(spark, root, "brand_rules")))
+    X.write_exports(X.export_rows(items, lists, manifest), out)
+    return manifest
+
+
+def retract_failed_lists(spark: SparkSession, root: str, purge: bool = False) -> DataFrame:
+    """Ledger rows with the outcome of each list; optionally without the rows of failed ones.
+
+    A list has failed when no row of it reconciled (every row circular or
+    pending) or when it has no staged rows at all.
+    """
+    items = reconciled_items(spark, root)
+    lists = _lists(spark, root)
+    stats = items.groupBy("price_list_id").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.count_if(F.col("reconciliation_status").isin("OK", "NO_SUPERSESSION")).alias("_good"),
+    )
+    marked = lists.join(stats, "price_list_id", "left").select(
+        "price_list_id", "price_list_seq", "supplier", "brand", "valid_from_date",
+        F.coalesce("_rows", F.lit(0)).cast("bigint").alias("staged_rows"),
+        F.when(F.col("_rows").isNull(), F.lit("no staged rows"))
+        .when(F.col("_good") == 0, F.lit("no reconciled rows")).alias("failure_reason"),
+    ).withColumn("status", F.when(F.col("failure_reason").isNotNull(), F.lit("FAILED")).otherwise(F.lit("COMPLETED")))
+    return marked.withColumn(
+        "removed_rows", F.when(F.lit(purge) & (F.col("status") == "FAILED"), F.col("staged_rows")).otherwise(F.lit(0))
+    )

@@ -111,12 +111,12 @@ def choose_delimiter(text: str, sample_bytes: int = DELIMITER_SAMPLE_BYTES) -> s
     return best
 
 
-def _delimited_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _delimited_records(batches: Iterator[pa.RecordBatch], fixed: str | None = None) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids, idxs, cells, delims = [], [], [], []
         for file_id, content in zip(batch.column("file_id").to_pylist(), batch.column("content").to_pylist()):
             text = _decode_text(content or b"")
-            delimiter = choose_delimiter(text)
+            delimiter = fixed or choose_delimiter(text)
             reader = csv.reader(io.StringIO(text, newline=""), delimiter=delimiter, quotechar='"', doublequote=True)
             for i, record in enumerate(reader):
                 ids.append(file_id)
@@ -137,6 +137,17 @@ def scan_delimited(files: DataFrame) -> DataFrame:
     )
 
 
+def read_csv_records(files: DataFrame, delimiter: str = ",") -> DataFrame:
+    """Records of files known to use ``delimiter``, such as standard price files."""
+
+    def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _delimited_records(batches, delimiter)
+
+    return files.select("file_id", "content").mapInArrow(
+        records, "file_id string, row_idx int, cells array<string>, delimiter string"
+    )
+
+
 # ---------------------------------------------------------------------------
 # JSON
 
