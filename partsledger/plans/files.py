@@ -105,3 +105,8 @@ def currency_evidence(spark: SparkSession, root: str) -> DataFrame:
 def layout_diagnostics(spark: SparkSession, root: str) -> DataFrame:
     lay = _layout(spark, root)
     return L.layout_diagnostics(lay["raw"], lay["matches"], lay["headers"], lay["prices"], lay["variants"])
+
+
+def reject_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected rows per file and reason."""
+    return L.reject_counts(reject_report(spark, root))

@@ -149,3 +149,29 @@ matched AS (
 SELECT DISTINCT u.supplier, m.brand, u.link
 FROM uploads u LEFT JOIN matched m USING (log_id, line_no)
 """
+
+DAILY_RUN_SUMMARY = "WITH " + _PARSED + """,
+outcomes AS (
+    SELECT log_id, line_no, timestamp,
+           CASE WHEN is_json AND message = 'file_result' THEN
+                    CASE WHEN lower(j ->> '$.status') IN ('success', 'warning', 'failed')
+                         THEN lower(j ->> '$.status') ELSE 'unknown' END
+                ELSE 'undetected_supplier' END AS outcome,
+           CASE WHEN is_json AND message = 'file_result'
+                THEN COALESCE(TRY_CAST(j ->> '$.total_rows' AS BIGINT), 0) ELSE 0 END AS total_rows,
+           CASE WHEN is_json AND message = 'file_result'
+                THEN COALESCE(TRY_CAST(j ->> '$.valid_rows' AS BIGINT), 0) ELSE 0 END AS valid_rows
+    FROM logs
+    WHERE timestamp IS NOT NULL
+      AND ((is_json AND message = 'file_result')
+           OR (severity = 'WARNING' AND starts_with(message, 'Could not detect supplier')))
+)
+SELECT CAST(timestamp AS DATE) AS day, CAST(count(DISTINCT log_id) AS BIGINT) AS runs,
+       CAST(count(*) AS BIGINT) AS files,
+       CAST(count(*) FILTER (WHERE outcome = 'success') AS BIGINT) AS success,
+       CAST(count(*) FILTER (WHERE outcome = 'warning') AS BIGINT) AS warning,
+       CAST(count(*) FILTER (WHERE outcome = 'failed') AS BIGINT) AS failed,
+       CAST(count(*) FILTER (WHERE outcome = 'undetected_supplier') AS BIGINT) AS undetected,
+       CAST(sum(total_rows) AS BIGINT) AS total_rows, CAST(sum(valid_rows) AS BIGINT) AS valid_rows
+FROM outcomes GROUP BY CAST(timestamp AS DATE)
+"""
