@@ -52,8 +52,8 @@ def _layout(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     raw = raw_rows(spark, root)
     variants, brands, currencies = _rules(spark, root)
     matches = materialize(L.match_headers(raw, variants, brands, currencies))
-    headers = L.choose_header_row(raw, matches, variants)
-    prices = L.choose_price_column(raw, matches, headers)
+    headers = materialize(L.choose_header_row(raw, matches, variants))
+    prices = materialize(L.choose_price_column(raw, matches, headers))
     return {"raw": raw, "matches": matches, "headers": headers, "prices": prices, "variants": variants,
             "currencies": currencies, "brands": brands}
 
@@ -96,12 +96,16 @@ def reject_report(spark: SparkSession, root: str) -> DataFrame:
     return L.reject_report(kept, lay["matches"], lay["headers"], lay["prices"])
 
 
-def currency_evidence(spark: SparkSession, root: str) -> DataFrame:
-    lay = _layout(spark, root)
+def currency_evidence_of(spark: SparkSession, root: str, lay: dict[str, DataFrame]) -> DataFrame:
+    """Currency evidence of every laid-out file, reusing an already computed layout."""
     formats = scan_workbooks(spark, root).select("file_id", "row_idx", "number_formats")
     return L.currency_evidence(lay["raw"], formats, lay["matches"], lay["headers"], lay["prices"], lay["currencies"])
 
 
+def currency_evidence(spark: SparkSession, root: str) -> DataFrame:
+    return currency_evidence_of(spark, root, _layout(spark, root))
+
+
 def layout_diagnostics(spark: SparkSession, root: str) -> DataFrame:
     lay = _layout(spark, root)
     return L.layout_diagnostics(lay["raw"], lay["matches"], lay["headers"], lay["prices"], lay["variants"])

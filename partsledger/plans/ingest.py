@@ -15,7 +15,7 @@ from partsledger.sources.tables import read_table
 
 def mail_files(spark: SparkSession, root: str, lay: dict[str, DataFrame]) -> DataFrame:
     """Admitted mail attachments with their attribution and terms, one row per landed file."""
-    att = mail._attribution(spark, root)
+    att = mail._attribution(spark, root, lay)
     suppliers = att["suppliers"].select(F.col("ord").alias("supplier_ord"), "supplier", "ignore_brands")
     with_header = lay["headers"].where(F.col("header_row").isNotNull()).select(F.col("file_id").alias("attachment_id"))
     chosen = (

@@ -9,6 +9,7 @@ from partsledger.operators import quotes as Q
 from partsledger.operators.rules import validate_rule_data as check_rules
 from partsledger.plans import files as files
 from partsledger.plans import history as hist
+from partsledger.session import materialize
 from partsledger.sources import mail as M
 from partsledger.sources.tables import read_table
 
@@ -79,16 +80,22 @@ def quote_price_lookup(spark: SparkSession, root: str) -> DataFrame:
     return Q.quote_price_lookup(normalize_quote_parts(spark, root), hist.current_prices(spark, root))
 
 
-def _attribution(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """Messages, attachments, supplier, brand, currency and terms of every mail attachment."""
-    messages = scan_messages(spark, root)
+def _attribution(spark: SparkSession, root: str, layout: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
+    """Messages, attachments, supplier, brand, currency and terms of every mail attachment.
+
+    Per-message attribution feeds brands, currencies and terms, so it is
+    checkpointed once instead of being recomputed by each of them.
+    """
+    messages = materialize(scan_messages(spark, root))
     suppliers = _suppliers(spark, root)
     attachments = explode_attachments(spark, root)
-    attributed = A.attribute_suppliers(messages, A.resolve_forwards(messages), suppliers)
-    brands = A.attribute_brands(attachments, messages, attributed, suppliers, _brands(spark, root))
+    attributed = materialize(A.attribute_suppliers(messages, A.resolve_forwards(messages), suppliers))
+    brands = materialize(A.attribute_brands(attachments, messages, attributed, suppliers, _brands(spark, root)))
+    lay = layout if layout is not None else files._layout(spark, root)
+    evidence = files.currency_evidence_of(spark, root, lay)
     currencies = A.attribute_currencies(
         attachments, messages, attributed, brands, A.currency_options(suppliers),
-        files.currency_evidence(spark, root), read_table(spark, root, "currency_rules"),
+        evidence, read_table(spark, root, "currency_rules"),
     )
     terms = A.resolve_terms(attributed, brands, currencies, suppliers)
     return {"messages": messages, "attachments": attachments, "attributed": attributed, "brands": brands,

@@ -69,8 +69,17 @@ def route_files(files: DataFrame) -> DataFrame:
 
 
 def _routed(files: DataFrame, reader: str) -> DataFrame:
+    """Files of one reader, spread over tasks by file id.
+
+    A Parquet row group of the landed-files table can hold many files, so
+    the files are hash-partitioned by id with an explicit partition count
+    (one per core): decoding then runs file-parallel instead of one task per
+    row group, and the explicit count keeps adaptive execution from merging
+    the partitions back because the table is small in rows.
+    """
     routes = route_files(files).where(F.col("reader") == reader).select("file_id")
-    return files.join(routes, "file_id", "left_semi").select("file_id", "content")
+    parallelism = max(files.sparkSession.sparkContext.defaultParallelism, 1)
+    return files.join(routes, "file_id", "left_semi").select("file_id", "content").repartition(parallelism, "file_id")
 
 
 # ---------------------------------------------------------------------------
