@@ -360,7 +360,7 @@ def currency_evidence(raw: DataFrame, formats: DataFrame, matches: DataFrame, he
     first_row = raw.join(layout, "file_id").where(
         (F.col("row_idx") > F.col("header_row")) & ~F.forall("cells", lambda c: _blank(c))
     ).groupBy("file_id").agg(F.min("row_idx").alias("row_idx"))
-    data = first_row.join(raw, ["file_id", "row_idx"]).join(layout, "file_id")
+    data = first_row.join(raw.select("file_id", "row_idx", "cells"), ["file_id", "row_idx"]).join(layout, "file_id")
     data = data.join(formats.select("file_id", "row_idx", "number_formats"), ["file_id", "row_idx"], "left")
     cell = _trim(F.get(F.col("cells"), F.col("price_col")))
     fmt = F.get(F.col("number_formats"), F.col("price_col"))

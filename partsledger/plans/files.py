@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from partsledger.operators import layout as L
 from partsledger.session import materialize
@@ -47,6 +48,10 @@ def raw_rows(spark: SparkSession, root: str) -> DataFrame:
     return materialize(S.raw_rows(_files(spark, root)))
 
 
+def raw_cells(spark: SparkSession, root: str) -> DataFrame:
+    return raw_rows(spark, root).select("file_id", "row_idx", "cells")
+
+
 def _layout(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """Raw rows, header matches, header rows and price columns of every landed file."""
     raw = raw_rows(spark, root)
@@ -98,7 +103,7 @@ def reject_report(spark: SparkSession, root: str) -> DataFrame:
 
 def currency_evidence_of(spark: SparkSession, root: str, lay: dict[str, DataFrame]) -> DataFrame:
     """Currency evidence of every laid-out file, reusing an already computed layout."""
-    formats = scan_workbooks(spark, root).select("file_id", "row_idx", "number_formats")
+    formats = lay["raw"].where(F.col("number_formats").isNotNull()).select("file_id", "row_idx", "number_formats")
     return L.currency_evidence(lay["raw"], formats, lay["matches"], lay["headers"], lay["prices"], lay["currencies"])
 
 

@@ -10,6 +10,7 @@ from partsledger.operators import layout as L
 from partsledger.operators import standardize as N
 from partsledger.plans import files as files
 from partsledger.plans import mail as mail
+from partsledger.session import materialize
 from partsledger.sources.tables import read_table
 
 
@@ -44,7 +45,7 @@ def ingest_mail_price_lists(spark: SparkSession, root: str) -> DataFrame:
     columns = N.field_columns(lay["matches"], lay["headers"]).join(
         lay["prices"].select("file_id", "price_col"), "file_id"
     )
-    admitted = mail_files(spark, root, lay)
+    admitted = materialize(mail_files(spark, root, lay))
     return N.standard_rows(kept, columns, prices, admitted, lay["brands"])
 
 

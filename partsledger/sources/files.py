@@ -360,9 +360,14 @@ def scan_workbooks(files: DataFrame) -> DataFrame:
 
 
 def raw_rows(files: DataFrame) -> DataFrame:
-    """Raw rows of every readable file, whatever its reader, in one shape."""
-    delimited = scan_delimited(files).select("file_id", "row_idx", "cells")
-    workbooks = scan_workbooks(files).select("file_id", "row_idx", "cells")
-    records = scan_json_records(files)
-    grids = scan_json_grid(files).select("file_id", "row_idx", "cells")
+    """Raw rows of every readable file, whatever its reader, in one shape.
+
+    Workbook rows keep their number formats (NULL for other readers), so
+    currency evidence needs no second pass over the workbook packages.
+    """
+    no_formats = F.lit(None).cast("array<string>").alias("number_formats")
+    delimited = scan_delimited(files).select("file_id", "row_idx", "cells", no_formats)
+    workbooks = scan_workbooks(files).select("file_id", "row_idx", "cells", "number_formats")
+    records = scan_json_records(files).select("file_id", "row_idx", "cells", no_formats)
+    grids = scan_json_grid(files).select("file_id", "row_idx", "cells", no_formats)
     return delimited.unionByName(workbooks).unionByName(records).unionByName(grids)
