@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partsledger.operators import archive as R
+from partsledger.operators import attribution as MA
+from partsledger.operators import catalog as C
 from partsledger.operators import layout as L
 from partsledger.operators import standardize as N
 from partsledger.plans import files as files
 from partsledger.plans import mail as mail
 from partsledger.session import materialize
+from partsledger.sources import web as W
 from partsledger.sources.tables import read_table
 
 
@@ -65,3 +68,120 @@ def load_price_archive(spark: SparkSession, root: str) -> DataFrame:
 
 def unloaded_lists(spark: SparkSession, root: str, by: str = "key") -> DataFrame:
     return R.unloaded_lists(admitted_archive_files(spark, root), read_table(spark, root, "price_lists"), by)
+
+
+def web_downloads(spark: SparkSession, root: str) -> DataFrame:
+    """Catalog files to fetch next: enabled brand, unseen, newest version per supplier and brand."""
+    entries = W.catalog_entries(read_table(spark, root, "web_listings"))
+    brands = read_table(spark, root, "brand_rules")
+    dated = C.date_catalog(entries)
+    decided = C.filter_catalog(
+        entries, C.resolve_brand_families(entries, brands), dated, read_table(spark, root, "supplier_rules"), brands
+    )
+    unseen = C.unseen_files(dated, read_table(spark, root, "seen_files")).select("listing_id", "supplier_filename")
+    kept = decided.where("kept").join(unseen, ["listing_id", "supplier_filename"], "left_semi")
+    return kept.groupBy("supplier_code", "brand").agg(
+        F.max_by(F.struct("supplier_filename", "version", "listing_id"), F.struct(F.col("version"), F.col("supplier_filename")))
+        .alias("f")
+    ).select("supplier_code", "brand", "f.supplier_filename", "f.version", "f.listing_id")
+
+
+def web_files(spark: SparkSession, root: str, lay: dict[str, DataFrame]) -> DataFrame:
+    """Landed web files with a laid-out sheet, their brand family, supplier and resolved terms.
+
+    The brand comes from the file name (longest configured prefix); files of
+    brands the supplier ignores or has disabled are left out, as are files
+    whose terms lack a location or currency.
+    """
+    brands = read_table(spark, root, "brand_rules")
+    suppliers = read_table(spark, root, "supplier_rules")
+    landed = read_table(spark, root, "landed_files").where(F.col("channel") == "web").join(
+        lay["headers"].where(F.col("header_row").isNotNull()).select("file_id"), "file_id", "left_semi"
+    )
+    as_entries = landed.select(
+        F.col("file_id").alias("listing_id"), "supplier_code", F.col("filename").alias("supplier_filename"),
+        F.lit("landed").alias("kind"), F.lit(None).cast("string").alias("raw_brand"),
+    )
+    family = C.resolve_brand_families(as_entries, brands).select(F.col("listing_id").alias("file_id"), "brand")
+    owners = suppliers.where(F.col("web_code").isNotNull()).groupBy(F.col("web_code").alias("supplier_code")).agg(
+        F.min_by(F.struct("ord", "ignore_brands", "brand_terms"), "ord").alias("o")
+    )
+    located = landed.select("file_id", "supplier_code").join(family, "file_id").join(F.broadcast(owners), "supplier_code")
+    ub = F.upper(F.col("brand"))
+    allowed = located.where(
+        F.col("brand").isNotNull()
+        & ~F.exists(F.coalesce("o.ignore_brands", F.array()), lambda b: F.upper(b) == ub)
+        & ~F.exists(F.coalesce("o.brand_terms", F.array()), lambda t: (F.upper(t["brand"]) == ub) & (t["enabled"] == F.lit(False)))
+    ).select("file_id", "brand", F.col("o.ord").alias("supplier_ord"))
+    evidence = files.currency_evidence_of(spark, root, lay).select(
+        F.col("file_id").alias("attachment_id"), F.get(F.col("candidates"), 0).alias("currency")
+    )
+    as_attributed = allowed.select(F.col("file_id").alias("message_id"), "supplier_ord")
+    as_brands = allowed.select(F.col("file_id").alias("message_id"), F.col("file_id").alias("attachment_id"), "brand")
+    as_currency = evidence.select(F.col("attachment_id").alias("message_id"), "attachment_id", "currency")
+    terms = MA.resolve_terms(as_attributed, as_brands, as_currency, suppliers).where(~F.col("rejected"))
+    names = suppliers.select(F.col("ord").alias("supplier_ord"), F.col("supplier").alias("supplier_name"))
+    return terms.join(allowed.select(F.col("file_id").alias("attachment_id"), "brand", "supplier_ord"), "attachment_id").join(
+        F.broadcast(names), "supplier_ord"
+    ).select(
+        F.col("attachment_id").alias("file_id"), "brand", "supplier_name", "location", "currency", "decimal_format",
+        "discount_percent", "splice",
+    )
+
+
+def ingest_web_price_lists(spark: SparkSession, root: str) -> DataFrame:
+    """Standard rows of every landed web file of an enabled brand (see :func:`web_files`)."""
+    lay = files._layout(spark, root)
+    kept = L.trim_blank_tail(lay["raw"], lay["headers"])
+    prices = L.clean_prices(kept, lay["prices"], lay["currencies"])
+    columns = N.field_columns(lay["matches"], lay["headers"]).join(
+        lay["prices"].select("file_id", "price_col"), "file_id"
+    )
+    admitted = materialize(web_files(spark, root, lay))
+    return N.standard_rows(kept, columns, prices, admitted, lay["brands"])
+
+
+def backfill_status(spark: SparkSession, root: str) -> DataFrame:
+    """State of every archive file for a backfill, and whether a resumed run should take it.
+
+    States: 'invalid_name' (the name does not parse), 'rejected' (unknown
+    supplier or brand), 'completed' (its list is already in the ledger),
+    'pending' (admitted and not loaded yet); only pending files resume.
+    """
+    admitted = admitted_archive_files(spark, root)
+    todo = R.unloaded_lists(admitted, read_table(spark, root, "price_lists")).select("file_id", F.lit(True).alias("_todo"))
+    parse_reasons = ("fewer than six name parts", "currency is not three letters", "no valid date in name")
+    state = (
+        F.when(F.col("reason").isin(*parse_reasons), F.lit("invalid_name"))
+        .when(F.col("reason").isNotNull(), F.lit("rejected"))
+        .when(F.col("_todo"), F.lit("pending"))
+        .otherwise(F.lit("completed"))
+    )
+    return admitted.join(todo, "file_id", "left").select(
+        "file_id", "filename", "supplier", "brand", "valid_from", state.alias("state"), "reason",
+        (state == "pending").alias("resume"),
+    )
+
+
+def write_item_snapshots(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Parsed mail items and per-message summaries as JSON lines laid out by supplier, brand and date.
+
+    Returns the per-message summary; with ``out`` it also writes
+    ``out/items`` (one item per line) and ``out/summaries``, both
+    partitioned by supplier, brand and the message's date.
+    """
+    items = ingest_mail_price_lists(spark, root)
+    att = mail.explode_attachments(spark, root).select(F.col("attachment_id").alias("file_id"), "message_id")
+    dates = mail.scan_messages(spark, root).select("message_id", F.to_date("ts").alias("date"))
+    placed = items.join(att, "file_id").join(dates, "message_id", "left").withColumnRenamed("supplier_name", "supplier")
+    summary = placed.groupBy("message_id", "supplier", "brand", "date").agg(
+        F.count_distinct("file_id").cast("bigint").alias("files"),
+        F.count(F.lit(1)).cast("bigint").alias("items"),
+        F.count_if(F.col("price") > 0).cast("bigint").alias("priced_items"),
+        F.min("currency").alias("currency"),
+    )
+    if out is not None:
+        layout = ["supplier", "brand", "date"]
+        placed.write.mode("overwrite").partitionBy(*layout).json(f"{out.rstrip('/')}/items")
+        summary.write.mode("overwrite").partitionBy(*layout).json(f"{out.rstrip('/')}/summaries")
+    return summary

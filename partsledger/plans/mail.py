@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from partsledger.operators import attribution as A
 from partsledger.operators import quotes as Q
+from partsledger.operators import validity as V
 from partsledger.operators.rules import validate_rule_data as check_rules
 from partsledger.plans import files as files
 from partsledger.plans import history as hist
@@ -108,3 +109,14 @@ def attribute_currencies(spark: SparkSession, root: str) -> DataFrame:
 
 def resolve_terms(spark: SparkSession, root: str) -> DataFrame:
     return _attribution(spark, root)["terms"]
+
+
+# Day the past-expiry flag is judged against unless the caller gives one.
+DEFAULT_VALIDITY_AS_OF = "2027-01-01"
+
+
+def assign_validity(spark: SparkSession, root: str, as_of: str = DEFAULT_VALIDITY_AS_OF) -> DataFrame:
+    messages = scan_messages(spark, root)
+    suppliers = _suppliers(spark, root)
+    attributed = A.attribute_suppliers(messages, A.resolve_forwards(messages), suppliers)
+    return V.assign_validity(messages, attributed, suppliers, as_of)
