@@ -289,12 +289,19 @@ def clean_prices(kept: DataFrame, price_cols: DataFrame, currencies: DataFrame)
 def parse_quality(raw: DataFrame, headers: DataFrame, matches: DataFrame) -> DataFrame:
     """Per file: counted and valid rows, loss, warning, failure and the first invalid rows."""
     counted = rows_below_header(raw, headers).join(part_columns(matches, headers), "file_id", "left")
-    valid = ~_blank(F.get(F.col("cells"), F.col("part_col")))
+    valid = F.coalesce(~_blank(F.get(F.col("cells"), F.col("part_col"))), F.lit(False))
     stats = counted.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("total_rows"),
-        F.count_if(F.coalesce(valid, F.lit(False))).alias("valid_rows"),
-        F.array_sort(F.collect_list(F.when(~F.coalesce(valid, F.lit(False)), F.col("row_idx")))).alias("_invalid"),
+        F.count_if(valid).alias("valid_rows"),
     )
+    # The first invalid rows come from a per-file top-k, limited on the map side,
+    # so a file with many bad rows never collects them all.
+    invalid = counted.where(~valid).select("file_id", "row_idx")
+    first = Window.partitionBy("file_id").orderBy("row_idx")
+    errors = invalid.withColumn("_n", F.row_number().over(first)).where(F.col("_n") <= FIRST_ERRORS).groupBy(
+        "file_id"
+    ).agg(F.array_sort(F.collect_list(F.col("row_idx").cast("int"))).alias("_invalid"))
+    stats = stats.join(errors, "file_id", "left")
     with_header = headers.where(F.col("header_row").isNotNull()).select("file_id").join(stats, "file_id", "left")
     total = F.coalesce(F.col("total_rows"), F.lit(0)).cast("bigint")
     good = F.coalesce(F.col("valid_rows"), F.lit(0)).cast("bigint")

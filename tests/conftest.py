@@ -81,7 +81,7 @@ def _norm(value):
     if isinstance(value, dict):
         return tuple(sorted(((k, _norm(v)) for k, v in value.items()), key=repr))
     if hasattr(value, "asDict"):
-        return tuple(_norm(v) for v in value)
+        return tuple(sorted(((k, _norm(v)) for k, v in value.asDict().items()), key=repr))
     if isinstance(value, (list, tuple)):
         return tuple(_norm(v) for v in value)
     if isinstance(value, (bytes, bytearray)):
