@@ -275,3 +275,24 @@ SELECT p.part_number, p.price_list_id, p.source_row_number, l.price_list_seq, l.
 FROM price_lines p JOIN top USING (part_number) JOIN price_lists l USING (price_list_id)
 ORDER BY l.valid_from_date DESC, l.price_list_seq, p.source_row_number
 """
+
+EXPORT_MANIFEST = "WITH RECURSIVE " + _RECONCILED + """,
+counts AS (SELECT price_list_id, CAST(count(*) AS BIGINT) AS rows FROM reconciled GROUP BY price_list_id),
+dest AS (SELECT brand, arg_min(destination, ord) AS destination FROM brand_rules GROUP BY brand),
+named AS (
+    SELECT l.price_list_id, l.price_list_seq,
+           regexp_replace(upper(l.brand), '[^A-Z0-9_]', '', 'g') || '_'
+           || regexp_replace(upper(l.supplier), '[^A-Z0-9]', '', 'g') || '_'
+           || regexp_replace(upper(l.currency), '[^A-Z0-9]', '', 'g') || '_'
+           || regexp_replace(upper(l.location), '[^A-Z0-9]', '', 'g') || '_'
+           || upper(strftime(l.valid_from_date, '%b')) || strftime(l.valid_from_date, '%d') || '_'
+           || strftime(l.valid_from_date, '%Y') || '.csv' AS export_name,
+           d.destination, c.rows
+    FROM price_lists l JOIN counts c USING (price_list_id) LEFT JOIN dest d ON d.brand = l.brand
+)
+SELECT price_list_id, export_name, destination, rows,
+       CAST(row_number() OVER (PARTITION BY destination, export_name ORDER BY price_list_seq) AS BIGINT) AS version,
+       lead(price_list_seq) OVER (PARTITION BY destination, export_name ORDER BY price_list_seq) IS NOT NULL
+           AS archived
+FROM named
+"""

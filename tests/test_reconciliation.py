@@ -24,6 +24,7 @@ CASES = [
     (recon.processing_errors_summary, sql.ERRORS_WITH_LIST_CONTEXT, True),
     (recon.error_digest, sql.RECENT_ERROR_DIGEST, False),
     (recon.part_price_history, sql.MOST_QUOTED_PART_HISTORY, True),
+    (recon.publish_price_exports, sql.EXPORT_MANIFEST, False),
 ]
 
 
