@@ -182,6 +182,6 @@ def write_item_snapshots(spark: SparkSession, root: str, out: str | None = None)
     )
     if out is not None:
         layout = ["supplier", "brand", "date"]
-        placed.write.mode("overwrite").partitionBy(*layout).json(f"{out.rstrip('/')}/items")
-        summary.write.mode("overwrite").partitionBy(*layout).json(f"{out.rstrip('/')}/summaries")
+        placed.write.mode("errorifexists").partitionBy(*layout).json(f"{out.rstrip('/')}/items")
+        summary.write.mode("errorifexists").partitionBy(*layout).json(f"{out.rstrip('/')}/summaries")
     return summary

@@ -31,3 +31,28 @@ CASES = [
 @pytest.mark.parametrize("query,statement,ordered", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, sf_mid, query, statement, ordered):
     assert_same_rows(query(spark, sf_mid), sf_mid, statement, ordered=ordered)
+
+
+def test_exports_round_trip(spark, sf_small):
+    import os
+    import tempfile
+
+
+    out = os.path.join(tempfile.mkdtemp(prefix="exports-test-"), "exports")
+    manifest = recon.write_price_exports(spark, sf_small, out)
+    back = spark.read.option("header", True).csv(out)
+    assert back.columns[:9] == ["Brand", "Supplier Name", "Location", "Currency", "Part Number", "Description",
+                                "FORMER PN", "SUPERSESSION", "Price"]
+    per_file = {r.export_name: r["count"] for r in back.groupBy("export_name").count().collect()}
+    expected = {}
+    for r in manifest.collect():
+        expected[r.export_name] = expected.get(r.export_name, 0) + r.rows
+    assert per_file == expected
+    rows = recon.reconcile_price_lists(spark, sf_small)
+    want = sorted(
+        ((r.part_number, str(r.effective_price) if r.effective_price is not None else None)
+         for r in rows.select("part_number", "effective_price").collect()),
+        key=repr,
+    )
+    got = sorted(((r["Part Number"], r["Price"]) for r in back.select("Part Number", "Price").collect()), key=repr)
+    assert got == want
