@@ -84,3 +84,73 @@ def test_base64url_without_padding(spark):
 
     row = spark.createDataFrame([(encoded,)], "b string").select(decode_base64url(F.col("b")).alias("t")).first()
     assert row.t == text
+
+
+def _suppliers(spark):
+    # Supplier rules made up for the test.
+    return spark.createDataFrame(
+        [
+            (1, "ACME", ["acme.example"], ["boss@other.example"], ["Acme"], 14),
+            (2, "BOLTCO", ["boltco.example"], [], ["BOLTCO"], None),
+            (3, "LATER", ["acme.example"], [], [], 60),
+        ],
+        "ord int, supplier string, domains array<string>, addresses array<string>, hint_words array<string>, "
+        "default_expiry_days int",
+    )
+
+
+def test_supplier_tiers_in_order(spark):
+    # Messages made up for the test.
+    messages = spark.createDataFrame(
+        [
+            ("tag", "x@boltco.example", "boltco.example", "s", "hello\nsupplier:  acme \nbye"),
+            ("fwd", "me@buyer-desk.example", "buyer-desk.example", "Fwd: s",
+             "---------- Forwarded message ---------\nFrom: B <sales@boltco.example>\nSubject: Orig\n\nx"),
+            ("direct_addr", "boss@other.example", "other.example", "s", "body"),
+            ("direct_domain", "a@acme.example", "acme.example", "s", "body"),
+            ("hint", "who@nowhere.example", "nowhere.example", "prices from BOLTCO", "body"),
+            ("none", "who@nowhere.example", "nowhere.example", "s", "boltco lower case"),
+        ],
+        "message_id string, from_address string, from_domain string, subject string, body string",
+    )
+    got = {
+        r.message_id: (r.supplier, r.method, r.subject)
+        for r in A.attribute_suppliers(messages, A.resolve_forwards(messages), _suppliers(spark)).collect()
+    }
+    assert got["tag"] == ("ACME", "tag", "s")
+    assert got["fwd"] == ("BOLTCO", "forwarded", "Orig")
+    assert got["direct_addr"] == ("ACME", "direct", "s")
+    # Two suppliers share the domain: the later one in configuration order wins.
+    assert got["direct_domain"] == ("LATER", "direct", "s")
+    assert got["hint"] == ("BOLTCO", "hint", "prices from BOLTCO")
+    assert got["none"] == (None, None, "s")
+
+
+def test_validity_dates(spark):
+    import datetime as dt
+
+    from partsledger.operators import validity as V
+
+    # Message bodies made up for the test.
+    messages = spark.createDataFrame(
+        [
+            ("ambiguous", dt.datetime(2024, 1, 5), "Prices valid from 04/01/2024\nExpiry date: 18/05/2024"),
+            ("until", dt.datetime(2024, 1, 5), "These prices effective from 01-15-2024 until 03-31-2024"),
+            ("named", dt.datetime(2024, 1, 5), "Prices valid from January 19, 2024"),
+            ("nothing", dt.datetime(2024, 2, 1), "hello"),
+        ],
+        "message_id string, ts timestamp, body string",
+    )
+    attributed = spark.createDataFrame(
+        [("ambiguous", "ACME", 1), ("until", "ACME", 1), ("named", "BOLTCO", 2), ("nothing", None, None)],
+        "message_id string, supplier string, supplier_ord int",
+    )
+    got = {
+        r.message_id: (r.valid_from, r.expiry, r.expiry_source, r.past_expiry)
+        for r in V.assign_validity(messages, attributed, _suppliers(spark), "2024-03-01").collect()
+    }
+    # Ambiguous numeric dates read month first; a first number above 12 is the day.
+    assert got["ambiguous"] == (dt.date(2024, 4, 1), dt.date(2024, 5, 18), "keyword", False)
+    assert got["until"] == (dt.date(2024, 1, 15), dt.date(2024, 3, 31), "keyword", False)
+    assert got["named"] == (dt.date(2024, 1, 19), dt.date(2024, 2, 18), "system_default", True)
+    assert got["nothing"] == (dt.date(2024, 2, 1), dt.date(2024, 3, 2), "system_default", False)
