@@ -8,7 +8,7 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partsledger.llm import mixing, pseudonyms, quality, templates
+from partsledger.llm import caps, forest, mixing, pseudonyms, quality, templates
 from partsledger.sources.tables import read_table
 
 
@@ -41,3 +41,13 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "n_removed_lines"
     )
+
+
+def document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate group of every document, by two-word shingles."""
+    return forest.group_documents(read_table(spark, folder, "documents"), width=2, percent=80)
+
+
+def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate links and group of every embedding."""
+    return caps.group_vectors(read_table(spark, folder, "embeddings"))
