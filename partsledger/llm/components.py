@@ -11,8 +11,8 @@ from partsledger.llm.store import stored
 def connected_components(links: DataFrame) -> DataFrame:
     """``id`` and ``component`` (its smallest id) for every id in ``links(a, b)``.
 
-    Each round points every id at its smallest neighbour and merges the two,
-    until no link is left between different groups. Nothing is collected: a
+    Each round points every id at its smallest neighbour, or further on to that
+    one's, and merges the two, until no link is left between different groups. Nothing is collected: a
     hub's links are reduced by a partial aggregate before they meet.
     """
     links = stored(links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a < b").distinct())
@@ -21,6 +21,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         both = links.union(links.select("b", "a"))
         nearest = both.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("to"))
         parents = stored(nearest.select("id", F.least("id", "to").alias("to")))
+        for _ in range(2):  # follow the pointers twice two steps, so that long chains fold up fast
+            parents = parents.join(parents.select(F.col("id").alias("to"), F.col("to").alias("next")), "to").select("id", F.col("next").alias("to"))
+        parents = stored(parents)
         if labels is None:
             labels = parents.select("id", F.col("to").alias("component"))
         else:

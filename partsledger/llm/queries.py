@@ -9,7 +9,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partsledger.llm import bpe, caps, forest, mixing, passages, pseudonyms, quality, templates, warc
+from partsledger.llm import bpe, caps, forest, markov, mixing, passages, pseudonyms, quality, templates, warc
 from partsledger.llm.store import stored
 from partsledger.session import checkpoint_dir
 from partsledger.sources.tables import read_table
@@ -91,3 +91,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every passage that a document shares with an earlier one."""
     return passages.repeated_passages(read_table(spark, folder, "documents"))
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The log10 probability of every document under word counts and under the trained model."""
+    return markov.score_documents(read_table(spark, folder, "documents"))
