@@ -61,9 +61,9 @@ class Encoder:
 
     def text(self, text: str) -> bytes:
         units = UNIT.findall(text)
-        new = [u for u in dict.fromkeys(units) if u not in self.seen]
+        new = list(set(units).difference(self.seen))
         if len(self.seen) + len(new) > REMEMBERED:
-            self.seen, new = {}, list(dict.fromkeys(units))
+            self.seen, new = {}, list(set(units))
         self.seen.update(zip(new, self.plain(new), strict=True))
         return b"".join(map(self.seen.__getitem__, units))
 
