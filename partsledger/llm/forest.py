@@ -40,7 +40,7 @@ SIGNATURE = TREES * FIRST_VALUES
 CROWDED = 512
 # Of 64 sketch bits: a pair at similarity 0.8 agrees on 58 on average, unrelated texts on 32.
 NEAR_BITS = 47
-SURE_BITS = 61
+SURE_BITS = 59
 # Finished classes that a later leader is paired with.
 EARLIER_PARTNERS = 4
 
