@@ -80,8 +80,9 @@ def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             continue
         values = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint32).reshape(-1, SIGNATURE)
         spread = mixed(values.astype(np.uint64))
-        sketch = np.packbits((spread & np.uint64(1)).astype(np.uint8), axis=1).view(np.int64).ravel()
         for tree in range(TREES):
+            # Other bits in each tree, so that texts which look alike by chance in one don't in the next.
+            sketch = np.packbits(((spread >> np.uint64(tree)) & np.uint64(1)).astype(np.uint8), axis=1).view(np.int64).ravel()
             at = [(tree * FIRST_VALUES + i) % SIGNATURE for i in range(FIRST_VALUES + MORE_VALUES)]
             first = np.full(len(values), tree + 1, np.uint64)
             for i in at[:FIRST_VALUES]:
