@@ -7,8 +7,6 @@ from ``spark-submit`` and keeps its own settings.
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC time, adaptive execution with skew-join
@@ -36,8 +34,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Taken from ``spark.checkpoint.dir``. Only a local-mode session without
-    that setting gets a private temporary folder, so that tests run alone.
+    Taken from ``spark.checkpoint.dir``. Where that is unset, a folder in the
+    session's warehouse serves, which executors share as well.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -47,10 +45,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir()
-    if sc.master.startswith("local"):
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="partsledger-ckpt-"))
-        return sc.getCheckpointDir()
-    raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    sc.setCheckpointDir(f"{warehouse}/_checkpoints")
+    return sc.getCheckpointDir()
 
 
 def materialize(df: DataFrame) -> DataFrame:

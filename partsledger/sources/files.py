@@ -17,10 +17,13 @@ from __future__ import annotations
 
 import csv
 import io
+import json
+import re
 import sys
 import zipfile
+import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -50,8 +53,7 @@ def _extension(filename: Column) -> Column:
 def route_files(files: DataFrame) -> DataFrame:
     """Reader per landed file by extension and leading bytes; unsupported types are rejected."""
     ext = _extension(F.col("filename"))
-    head = F.hex(F.substring(F.col("content"), 1, 256))
-    looks_json = F.regexp_like(head, F.lit(r"^(?:20|09|0A|0D)*(?:5B|7B)"))
+    looks_json = F.col("content").cast("string").rlike(r"^[ \t\r\n]*+[\[{]")
     reader = (
         F.when(ext.isin(*DELIMITED_EXTENSIONS), F.lit("delimited"))
         .when(ext == "json", F.lit("json"))
@@ -121,6 +123,7 @@ def choose_delimiter(text: str, sample_bytes: int = DELIMITER_SAMPLE_BYTES) -> s
 
 
 def _delimited_records(batches: Iterator[pa.RecordBatch], fixed: str | None = None) -> Iterator[pa.RecordBatch]:
+    csv.field_size_limit(2**31 - 1)  # after a stray quote, one field may hold the rest of a large file
     for batch in batches:
         ids, idxs, cells, delims = [], [], [], []
         for file_id, content in zip(batch.column("file_id").to_pylist(), batch.column("content").to_pylist()):
@@ -161,29 +164,43 @@ def read_csv_records(files: DataFrame, delimiter: str = ",") -> DataFrame:
 # JSON
 
 
-def _json_files(files: DataFrame) -> DataFrame:
-    return _routed(files, "json").select("file_id", F.col("content").cast("string").alias("text"))
+def _json_text(value: object) -> str | None:
+    """A cell's text: strings as they are, anything else as JSON writes it."""
+    return value if value is None or isinstance(value, str) else json.dumps(value, ensure_ascii=False)
+
+
+def _json_rows(of_objects: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Rows of JSON files that hold an array of objects, or an array of arrays. Numbers keep their text."""
+
+    def rows(content: bytes | None) -> list[list]:
+        try:
+            found = json.loads((content or b"").decode("utf-8"), parse_float=str, parse_int=str)
+        except (ValueError, RecursionError):
+            return []
+        if of_objects and isinstance(found, dict):
+            found = found.get("Data")
+        if not isinstance(found, list) or not found or not all(isinstance(r, dict if of_objects else list) for r in found):
+            return []
+        if of_objects:
+            keys = list(found[0])
+            return [keys, *([record.get(k) for k in keys] for record in found)]
+        return found
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file_id, content in zip(batch.column("file_id").to_pylist(), batch.column("content").to_pylist()):
+                cells = [[_json_text(c) for c in row] for row in rows(content)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([file_id] * len(cells), pa.string()), pa.array(range(len(cells)), pa.int32()), pa.array(cells, pa.list_(pa.string()))],
+                    names=["file_id", "row_idx", "cells"],
+                )
+
+    return run
 
 
 def scan_json_records(files: DataFrame) -> DataFrame:
     """Arrays of objects, bare or under ``Data``: row 0 is the first object's keys, then values."""
-    docs = _json_files(files).select(
-        "file_id",
-        F.coalesce(
-            F.from_json("text", "array<string>"),
-            F.from_json(F.get_json_object("text", "$.Data"), "array<string>"),
-        ).alias("records"),
-    )
-    objects = docs.where(
-        (F.size("records") > 0) & F.forall("records", lambda r: F.ltrim(r).startswith("{"))
-    ).select("file_id", "records", F.json_object_keys(F.get("records", 0)).alias("keys"))
-    header = objects.select("file_id", F.lit(0).alias("row_idx"), F.col("keys").alias("cells"))
-    values = objects.select("file_id", "keys", F.posexplode("records").alias("pos", "record")).select(
-        "file_id",
-        (F.col("pos") + 1).cast("int").alias("row_idx"),
-        F.transform("keys", lambda k: F.from_json("record", "map<string,string>")[k]).alias("cells"),
-    )
-    return header.unionByName(values)
+    return _routed(files, "json").mapInArrow(_json_rows(of_objects=True), "file_id string, row_idx int, cells array<string>")
 
 
 def strip_tags(text: Column) -> Column:
@@ -192,12 +209,8 @@ def strip_tags(text: Column) -> Column:
 
 def scan_json_grid(files: DataFrame) -> DataFrame:
     """Arrays of arrays: one row per inner array, tags removed, the header row marked."""
-    docs = _json_files(files).select("file_id", F.from_json("text", "array<array<string>>").alias("grid"))
-    rows = docs.where(F.col("grid").isNotNull()).select("file_id", F.posexplode("grid").alias("row_idx", "raw"))
-    cells = rows.select(
-        "file_id", F.col("row_idx").cast("int").alias("row_idx"),
-        F.transform("raw", lambda c: strip_tags(c)).alias("cells"),
-    )
+    rows = _routed(files, "json").mapInArrow(_json_rows(of_objects=False), "file_id string, row_idx int, cells array<string>")
+    cells = rows.withColumn("cells", F.transform("cells", lambda c: strip_tags(c)))
     filled = F.exists("cells", lambda c: c.isNotNull() & (c != ""))
     first = cells.where((F.col("row_idx") < 10) & filled).groupBy("file_id").agg(F.min("row_idx").alias("_header"))
     return cells.join(first, "file_id", "left").select(
@@ -214,6 +227,16 @@ def _first_sheet_name(names: list[str], package: zipfile.ZipFile) -> str | None:
     return sheets[0] if sheets else None
 
 
+def _character_references(xml: str) -> str:
+    """Numeric references as the characters they stand for, but for those that XML itself uses."""
+
+    def character(match: re.Match) -> str:
+        number = int(match[2], 16 if match[1] else 10)
+        return match[0] if number > 0x10FFFF or 0xD800 <= number < 0xE000 or chr(number) in "<>&\"'" else chr(number)
+
+    return re.sub(r"&#(x?)([0-9a-fA-F]+);", character, xml)
+
+
 def _unzip_workbooks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sheet, shared-strings and styles XML text of each workbook package."""
     for batch in batches:
@@ -227,14 +250,14 @@ def _unzip_workbooks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                         continue
 
                     def read(name: str) -> str | None:
-                        return package.read(name).decode("utf-8") if name in names else None
-
-                    ids.append(file_id)
-                    sheets.append(read(sheet))
-                    strings.append(read("xl/sharedStrings.xml"))
-                    styles.append(read("xl/styles.xml"))
-            except (zipfile.BadZipFile, KeyError, UnicodeDecodeError, ValueError):
-                continue
+                        return _character_references(package.read(name).decode("utf-8")) if name in names else None
+
+                    found = [read(sheet), read("xl/sharedStrings.xml"), read("xl/styles.xml")]
+            except (zipfile.BadZipFile, zlib.error, EOFError, KeyError, ValueError, RuntimeError, NotImplementedError):
+                continue  # damaged, encrypted or packed in an unknown way: no rows
+            ids.append(file_id)
+            for column, text in zip((sheets, strings, styles), found, strict=True):
+                column.append(text)
         yield pa.RecordBatch.from_arrays(
             [pa.array(ids, pa.string()), pa.array(sheets, pa.string()), pa.array(strings, pa.string()),
              pa.array(styles, pa.string())],

@@ -24,10 +24,10 @@ def header(name: str) -> Column:
 
 
 def decode_base64url(col: Column) -> Column:
-    """Text of a base64url value with or without padding, read as UTF-8."""
+    """Text of a base64url value with or without padding, read as UTF-8; bytes that are none become U+FFFD."""
     std = F.translate(col, "-_", "+/")
     padded = F.rpad(std, (F.ceil(F.length(std) / 4) * 4).cast("int"), "=")
-    return F.decode(F.unbase64(padded), "UTF-8")
+    return F.make_valid_utf8(F.unbase64(padded).cast("string"))
 
 
 def address_of(value: Column) -> Column:

@@ -152,3 +152,33 @@ def test_blank_run_cuts_the_sheet(spark):
 )
 def test_runs_on_odd_tables(spark, odd, name):
     assert getattr(plans, name)(spark, odd).count() >= 0
+
+
+def _landed(spark, files: dict[str, bytes]):
+    return spark.createDataFrame([(name, name, content) for name, content in files.items()], "file_id string, filename string, content binary")
+
+
+def test_json_cells_keep_their_text_and_can_be_written(spark, tmp_path):
+    body = b'[{"part": "A1", "price": 12345678.9, "ok": true, "old": null}, {"price": 1.50, "part": "B2"}]'
+    files = _landed(spark, {"a.json": body, "b.xlsx": b" " * 400 + b'{"Data": ' + body + b"}", "bad.json": b"[{", "grid.json": b'[["<b>P</b>", 1.50]]'})
+    S.scan_json_records(files).write.parquet(f"{tmp_path}/rows")
+    got = sorted((r.file_id, r.row_idx, r.cells) for r in spark.read.parquet(f"{tmp_path}/rows").collect())
+    rows = [["part", "price", "ok", "old"], ["A1", "12345678.9", "true", None], ["B2", "1.50", None, None]]
+    assert got == [(f, i, r) for f in ("a.json", "b.xlsx") for i, r in enumerate(rows)]
+    assert [r.cells for r in S.scan_json_grid(files).collect()] == [["P", "1.50"]]
+
+
+def test_damaged_files_do_not_stop_others(spark):
+    def workbook(text: str) -> bytes:
+        held = io.BytesIO()
+        with zipfile.ZipFile(held, "w", zipfile.ZIP_DEFLATED) as package:
+            package.writestr("xl/worksheets/sheet1.xml", f'<worksheet><sheetData><row r="1"><c r="A1" t="inlineStr"><is><t>{text}</t></is></c></row></sheetData></worksheet>' + " " * 500)
+        return held.getvalue()
+
+    whole = workbook("caf&#233;")
+    # Deliberately corrupted for this test: bytes inside the packed sheet are overwritten.
+    damaged = whole[:60] + b"\xff" * 40 + whole[100:]
+    stray = b'part,price\nA1,"5\n' + b"B2,6\n" * 200_000
+    files = _landed(spark, {"whole.xlsx": whole, "damaged.xlsx": damaged, "stray.csv": stray, "good.csv": b"part,price\nA1,5\n"})
+    assert [r.file_id for r in S.scan_workbooks(files).collect()] == ["whole.xlsx"]
+    assert {r.file_id for r in S.scan_delimited(files).collect()} == {"stray.csv", "good.csv"}
