@@ -40,7 +40,8 @@ SIGNATURE = TREES * FIRST_VALUES
 CROWDED = 512
 # Of 64 sketch bits: a pair at similarity 0.8 agrees on 58 on average, unrelated texts on 32.
 NEAR_BITS = 47
-SURE_BITS = 59
+SURE_BITS = 58
+SKETCHES = 2
 # Finished classes that a later leader is paired with.
 EARLIER_PARTNERS = 4
 
@@ -81,8 +82,9 @@ def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         values = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint32).reshape(-1, SIGNATURE)
         spread = mixed(values.astype(np.uint64))
         for tree in range(TREES):
-            # Other bits in each tree, so that texts which look alike by chance in one don't in the next.
-            sketch = np.packbits(((spread >> np.uint64(tree)) & np.uint64(1)).astype(np.uint8), axis=1).view(np.int64).ravel()
+            # Trees take turns with a few choices of bits, so that texts which look alike by chance under one don't under the next.
+            bit = (spread >> np.uint64(tree % SKETCHES)) & np.uint64(1)
+            sketch = np.packbits(bit.astype(np.uint8), axis=1).view(np.int64).ravel()
             at = [(tree * FIRST_VALUES + i) % SIGNATURE for i in range(FIRST_VALUES + MORE_VALUES)]
             first = np.full(len(values), tree + 1, np.uint64)
             for i in at[:FIRST_VALUES]:
