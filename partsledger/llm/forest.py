@@ -7,12 +7,14 @@ Classes that share a tree's first values form a region. A crowded region is
 taken deeper, value by value, until it is small or out of values.
 
 Within a region the smallest id leads: it is a candidate partner of every
-class whose bit sketch comes near, and classes that are clearly its copies are
+class whose bit sketch comes near, and classes that look like its copies are
 then done. The others lead in turn, and each of them is also paired with the
 finished classes most like it. That finds a group of any size with a few
 candidates per class instead of all pairs. Trees are cut into tasks by sorted
 ranges, whatever the size of a region; leaders of regions at a cut meet again
 in a second pass. All candidates are then confirmed on the full shingle sets.
+A class that was done too soon, as its full set is not like the leader's, is
+opened again and leads in another round.
 
 Documents without words link with nothing. Rows without doc_id are not
 compared and stay alone. Rows that share a doc_id count as one document.
@@ -40,14 +42,15 @@ SIGNATURE = TREES * FIRST_VALUES
 CROWDED = 512
 # Of 64 sketch bits: a pair at similarity 0.8 agrees on 58 on average, unrelated texts on 32.
 NEAR_BITS = 47
-SURE_BITS = 58
+# Bits by which a class passes for a leader's copy, round by round; in the last, none does.
+SURE_BITS = (58, 61, 65)
 SKETCHES = 2
 # Finished classes that a later leader is paired with.
 EARLIER_PARTNERS = 4
 
 CLASSES = "id long, n_shingles long, signature binary"
 ENTRIES = "tree long, deeper long, id long, n long, sketch long"
-FOUND = "tree long, deeper long, id long, n long, sketch long, partner long"
+FOUND = "tree long, deeper long, id long, n long, sketch long, open boolean, partner long, done boolean"
 
 
 def _summaries(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -96,12 +99,12 @@ def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], ["tree", "deeper", "id", "n", "sketch"])
 
 
-def _candidates(percent: int, at_cuts: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _candidates(percent: int, sure: int, at_cuts: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Candidate pairs in each region of a sorted task; with ``at_cuts`` also the leaders of its first and last region."""
 
-    def led(rows: np.ndarray, ids: np.ndarray, sizes: np.ndarray, bits: np.ndarray, out: list) -> np.ndarray:
+    def led(rows: np.ndarray, ids: np.ndarray, sizes: np.ndarray, bits: np.ndarray, opened: np.ndarray, out: list) -> np.ndarray:
         order = rows[np.argsort(ids[rows], kind="stable")]
-        open_, leaders = np.ones(len(order), bool), []
+        open_, leaders = opened[order], []
         for i, leader in enumerate(order):
             if not open_[i]:
                 continue
@@ -113,8 +116,9 @@ def _candidates(percent: int, at_cuts: bool) -> Callable[[Iterator[pa.RecordBatc
             near[i] = False
             later, done = np.flatnonzero(near & open_), np.flatnonzero(near & ~open_)
             done = done[np.argsort(-alike[done], kind="stable")[:EARLIER_PARTNERS]]
-            out.extend((leader, other) for other in order[np.concatenate([later, done])])
-            open_ &= ~(near & (alike >= SURE_BITS))
+            copies = near & open_ & (alike >= sure)
+            out.extend((leader, order[i], copies[i]) for i in np.concatenate([later, done]))
+            open_ &= ~copies
         return np.array(leaders, np.int64)
 
     def regions(tree: np.ndarray, deeper: np.ndarray) -> Iterator[np.ndarray]:
@@ -134,12 +138,12 @@ def _candidates(percent: int, at_cuts: bool) -> Callable[[Iterator[pa.RecordBatc
         if not held:
             return
         table = pa.Table.from_batches(held)
-        tree, deeper, ids, sizes, bits = (table.column(c).to_numpy() for c in ("tree", "deeper", "id", "n", "sketch"))
+        tree, deeper, ids, sizes, bits, opened = (table.column(c).to_numpy() for c in ("tree", "deeper", "id", "n", "sketch", "open"))
         unsigned = bits.view(np.uint64)  # the count of a negative number's bits is that of its absolute value
         pairs: list = []
         cut = [np.arange(0)]
         for rows in regions(tree, deeper):
-            leaders = led(rows, ids, sizes, unsigned, pairs)
+            leaders = led(rows, ids, sizes, unsigned, opened, pairs)
             if at_cuts and (tree[rows[0]] == tree[0] or tree[rows[0]] == tree[-1]):
                 cut.append(leaders)
         if at_cuts:
@@ -147,12 +151,13 @@ def _candidates(percent: int, at_cuts: bool) -> Callable[[Iterator[pa.RecordBatc
                 alone = np.flatnonzero(tree == end)
                 if len(alone) == 1:
                     cut.append(alone)
-        left, right = np.array(pairs, np.int64).reshape(-1, 2).T
+        left, right, copies = np.array(pairs, np.int64).reshape(-1, 3).T
         again = np.unique(np.concatenate(cut)).astype(np.int64)
         rows = np.concatenate([left, again])
         partner = pa.array(np.concatenate([ids[right], again]), mask=np.arange(len(rows)) >= len(left))
-        columns = [pa.array(c[rows]) for c in (tree, deeper, ids, sizes, bits)]
-        yield pa.RecordBatch.from_arrays([*columns, partner], ["tree", "deeper", "id", "n", "sketch", "partner"])
+        done = pa.array(np.concatenate([copies, np.zeros(len(again), np.int64)]).astype(bool))
+        columns = [pa.array(c[rows]) for c in (tree, deeper, ids, sizes, bits, opened)]
+        yield pa.RecordBatch.from_arrays([*columns, partner, done], ["tree", "deeper", "id", "n", "sketch", "open", "partner", "done"])
 
     return run
 
@@ -180,16 +185,16 @@ def _confirmed(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
     return run
 
 
-def candidate_pairs(classes: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``a < b`` of classes that neighbour each other in some tree."""
-    entries = stored(classes.where("n_shingles > 0").mapInArrow(_entries, ENTRIES))
-    tasks = int(classes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def candidate_pairs(entries: DataFrame, percent: int, sure: int) -> DataFrame:
+    """Pairs ``a < b`` of classes that neighbour each other in some tree; ``done`` where ``a`` finished ``b``."""
+    tasks = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    entries = entries.select("tree", "deeper", "id", "n", "sketch", "open")
     spread = entries.repartitionByRange(tasks, "tree", "deeper", "id").sortWithinPartitions("tree", "deeper", "id")
-    found = stored(spread.mapInArrow(_candidates(percent, at_cuts=True), FOUND))
-    at_cuts = found.where("partner IS NULL").drop("partner").repartition("tree").sortWithinPartitions("tree", "deeper", "id")
-    again = at_cuts.mapInArrow(_candidates(percent, at_cuts=False), FOUND)
-    pairs = found.where("partner IS NOT NULL").select("id", "partner").union(again.select("id", "partner"))
-    return pairs.select(F.least("id", "partner").alias("a"), F.greatest("id", "partner").alias("b")).where("a < b").distinct()
+    found = stored(spread.mapInArrow(_candidates(percent, sure, at_cuts=True), FOUND))
+    at_cuts = found.where("partner IS NULL").select(entries.columns).repartition("tree").sortWithinPartitions("tree", "deeper", "id")
+    again = at_cuts.mapInArrow(_candidates(percent, sure, at_cuts=False), FOUND)
+    pairs = found.union(again).where("id != partner")
+    return pairs.groupBy(F.least("id", "partner").alias("a"), F.greatest("id", "partner").alias("b")).agg(F.max("done").alias("done"))
 
 
 def confirm_pairs(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -203,6 +208,27 @@ def confirm_pairs(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -
     return both.mapInArrow(_confirmed(percent), "a long, b long")
 
 
+def linked_pairs(docs: DataFrame, classes: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links ``a < b`` between similar classes, enough to hold every group together.
+
+    Each round opens the classes again that the round before finished by
+    mistake, and asks for more likeness before it finishes any.
+    """
+    entries = stored(classes.where("n_shingles > 0").mapInArrow(_entries, ENTRIES))
+    turn = entries.withColumn("open", F.lit(True))
+    tried = links = None
+    for sure in SURE_BITS:
+        pairs = stored(candidate_pairs(turn, percent, sure))
+        new = pairs.select("a", "b") if tried is None else stored(pairs.select("a", "b").join(tried, ["a", "b"], "left_anti"))
+        found = stored(confirm_pairs(docs, new, width, percent))
+        tried, links = (new, found) if tried is None else (tried.union(new), links.union(found))
+        mistaken = stored(pairs.where("done").join(links, ["a", "b"], "left_anti").select(F.col("b").alias("id")).distinct())
+        if mistaken.isEmpty():
+            break
+        turn = entries.join(mistaken.withColumn("open", F.lit(True)), "id", "left").withColumn("open", F.coalesce("open", F.lit(False)))
+    return links
+
+
 def group_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row of ``docs``.
 
@@ -218,8 +244,7 @@ def group_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         .agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature"))
     )
     classes = stored(classes)
-    pairs = stored(candidate_pairs(classes, percent))
-    links = confirm_pairs(docs, pairs, width, percent)
+    links = linked_pairs(docs, classes, width, percent)
     # A document in several rows may be in several classes; they belong together.
     repeated = summaries.join(classes.select("digest", "id"), "digest").where("doc_id != id").groupBy("doc_id").agg(
         F.min("id").alias("a"), F.max("id").alias("b")
