@@ -6,13 +6,15 @@ lazy DataFrame; nothing runs until the caller acts on it.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partsledger.functions.grouping import collect_top_k
 from partsledger.operators import exports as X
 from partsledger.operators import reconcile as R
-from partsledger.session import materialize
+from partsledger.session import checkpoint_dir, materialize
 from partsledger.sources.tables import read_table
 
 
@@ -171,18 +173,18 @@ def part_price_history(spark: SparkSession, root: str) -> DataFrame:
     ).orderBy(F.col("valid_from_date").desc(), "price_list_seq", "source_row_number")
 
 
-def publish_price_exports(spark: SparkSession, root: str) -> DataFrame:
-    """Manifest of the standard CSV export of every reconciled list."""
-    items = reconciled_items(spark, root)
-    return X.export_manifest(items, _lists(spark, root), read_table(spark, root, "brand_rules"))
-
+def publish_price_exports(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write every reconciled list as a standard CSV and return the manifest.
 
-def write_price_exports(spark: SparkSession, root: str, out: str) -> DataFrame:
-    """Write every reconciled list as a standard CSV under ``out`` and return the manifest."""
-    items = reconciled_items(spark, root)
+    ``out`` (by default a new folder beside the session's checkpoints) gets the
+    CSV files under ``exports`` and the list ledger with their locations under ``ledger``.
+    """
+    out = out or f"{checkpoint_dir(spark).rstrip('/')}/price-exports-{uuid.uuid4().hex}"
+    items = materialize(reconciled_items(spark, root))
     lists = _lists(spark, root)
     manifest = materialize(X.export_manifest(items, lists, read_table(spark, root, "brand_rules")))
-    X.write_exports(X.export_rows(items, lists, manifest), out)
+    X.write_exports(X.export_rows(items, lists, manifest), f"{out}/exports")
+    lists.join(X.export_locations(spark, f"{out}/exports"), "price_list_id", "left").write.parquet(f"{out}/ledger")
     return manifest
 
 

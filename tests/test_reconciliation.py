@@ -38,18 +38,20 @@ def test_matches_sql(spark, request, folder, query, statement, ordered):
 def test_exports_round_trip(spark, sf_small):
     import os
     import tempfile
+    import urllib.parse
 
-
-    out = os.path.join(tempfile.mkdtemp(prefix="exports-test-"), "exports")
-    manifest = recon.write_price_exports(spark, sf_small, out)
-    back = spark.read.option("header", True).csv(out)
+    out = os.path.join(tempfile.mkdtemp(prefix="exports-test-"), "run")
+    manifest = recon.publish_price_exports(spark, sf_small, out)
+    back = spark.read.option("header", True).csv(f"{out}/exports")
     assert back.columns[:9] == ["Brand", "Supplier Name", "Location", "Currency", "Part Number", "Description",
                                 "FORMER PN", "SUPERSESSION", "Price"]
-    per_file = {r.export_name: r["count"] for r in back.groupBy("export_name").count().collect()}
-    expected = {}
-    for r in manifest.collect():
-        expected[r.export_name] = expected.get(r.export_name, 0) + r.rows
-    assert per_file == expected
+    per_list = {str(r.price_list_id): r["count"] for r in back.groupBy("price_list_id").count().collect()}
+    assert per_list == {r.price_list_id: r.rows for r in manifest.collect()}
+    located = {r.price_list_id: r.export_location for r in spark.read.parquet(f"{out}/ledger").where("export_location IS NOT NULL").collect()}
+    assert located.keys() == per_list.keys() and len(set(located.values())) == len(located)
+    for name in located.values():
+        path = urllib.parse.unquote(urllib.parse.urlparse(name).path)
+        assert len([f for f in os.listdir(os.path.dirname(path)) if f.endswith(".csv")]) == 1
     rows = recon.reconcile_price_lists(spark, sf_small)
     want = sorted(
         ((r.part_number, str(r.effective_price) if r.effective_price is not None else None)
