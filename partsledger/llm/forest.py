@@ -6,15 +6,14 @@ the signature, so that those with the longest common prefix are neighbours.
 Classes that share a tree's first values form a region. A crowded region is
 taken deeper, value by value, until it is small or out of values.
 
-Within a region the smallest id leads: it is a candidate partner of every
-class whose bit sketch comes near, and classes that look like its copies are
-then done. The others lead in turn, and each of them is also paired with the
-finished classes most like it. That finds a group of any size with a few
-candidates per class instead of all pairs. Trees are cut into tasks by sorted
-ranges, whatever the size of a region; leaders of regions at a cut meet again
-in a second pass. All candidates are then confirmed on the full shingle sets.
-A class that was done too soon, as its full set is not like the leader's, is
-opened again and leads in another round.
+Within a region each class asks for the classes most like it by a bit sketch,
+and all pairs asked for are confirmed on the full shingle sets. The groups
+that this gives go through the regions again: now the classes outside a
+region's largest group ask for more partners, in other groups than their own.
+That goes on until a round finds no new link. So a group of any size takes a
+few pairs per class instead of all pairs. Trees are cut into tasks by sorted
+ranges, whatever the size of a region; the first classes of regions at a cut
+meet again in a second pass.
 
 Documents without words link with nothing. Rows without doc_id are not
 compared and stay alone. Rows that share a doc_id count as one document.
@@ -40,17 +39,15 @@ FIRST_VALUES = 4
 MORE_VALUES = 4
 SIGNATURE = TREES * FIRST_VALUES
 CROWDED = 512
-# Of 64 sketch bits: a pair at similarity 0.8 agrees on 58 on average, unrelated texts on 32.
-NEAR_BITS = 47
-# Bits by which a class passes for a leader's copy, round by round; in the last, none does.
-SURE_BITS = (58, 61, 65)
-SKETCHES = 2
-# Finished classes that a later leader is paired with.
-EARLIER_PARTNERS = 4
+# Of 128 sketch bits: a pair at similarity 0.8 differs in 13 on average, unrelated texts in 64.
+FAR_BITS = 31
+# Partners that a class asks for in the first round; each later round asks for four times as many.
+PARTNERS = 2
+# Classes of a region that meet all its parts, where it is cut.
+ANCHORS = 16
 
-CLASSES = "id long, n_shingles long, signature binary"
-ENTRIES = "tree long, deeper long, id long, n long, sketch long"
-FOUND = "tree long, deeper long, id long, n long, sketch long, open boolean, partner long, done boolean"
+ENTRIES = "tree long, deeper long, id long, n long, sketch long, second long"
+FOUND = f"{ENTRIES}, component long, partner long"
 
 
 def _summaries(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -78,16 +75,14 @@ def _summaries(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
 
 
 def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One entry per class and tree: the hash of its first values, the next ones, and a sketch of one bit per value."""
+    """One entry per class and tree: the hash of its first values, the next ones, and a sketch of two bits per value."""
     for batch in batches:
         if not batch.num_rows:
             continue
         values = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint32).reshape(-1, SIGNATURE)
         spread = mixed(values.astype(np.uint64))
+        sketch, second = (np.packbits(((spread >> np.uint64(i)) & np.uint64(1)).astype(np.uint8), axis=1).view(np.int64).ravel() for i in (0, 1))
         for tree in range(TREES):
-            # Trees take turns with a few choices of bits, so that texts which look alike by chance under one don't under the next.
-            bit = (spread >> np.uint64(tree % SKETCHES)) & np.uint64(1)
-            sketch = np.packbits(bit.astype(np.uint8), axis=1).view(np.int64).ravel()
             at = [(tree * FIRST_VALUES + i) % SIGNATURE for i in range(FIRST_VALUES + MORE_VALUES)]
             first = np.full(len(values), tree + 1, np.uint64)
             for i in at[:FIRST_VALUES]:
@@ -95,42 +90,49 @@ def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             deeper = np.zeros(len(values), np.uint64)
             for i in at[FIRST_VALUES:]:
                 deeper = (deeper << np.uint64(16)) | (spread[:, i] >> np.uint64(48))
-            columns = [first.view(np.int64), deeper.view(np.int64), batch.column("id"), batch.column("n_shingles"), sketch]
-            yield pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], ["tree", "deeper", "id", "n", "sketch"])
-
-
-def _candidates(percent: int, sure: int, at_cuts: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Candidate pairs in each region of a sorted task; with ``at_cuts`` also the leaders of its first and last region."""
-
-    def led(rows: np.ndarray, ids: np.ndarray, sizes: np.ndarray, bits: np.ndarray, opened: np.ndarray, out: list) -> np.ndarray:
-        order = rows[np.argsort(ids[rows], kind="stable")]
-        open_, leaders = opened[order], []
-        for i, leader in enumerate(order):
-            if not open_[i]:
-                continue
-            leaders.append(leader)
-            open_[i] = False
-            alike = 64 - np.bitwise_count(bits[order] ^ bits[leader]).astype(np.int64)
-            fits = 100 * np.minimum(sizes[order], sizes[leader]) >= percent * np.maximum(sizes[order], sizes[leader])
-            near = fits & (alike >= NEAR_BITS)
-            near[i] = False
-            later, done = np.flatnonzero(near & open_), np.flatnonzero(near & ~open_)
-            done = done[np.argsort(-alike[done], kind="stable")[:EARLIER_PARTNERS]]
-            copies = near & open_ & (alike >= sure)
-            out.extend((leader, order[i], copies[i]) for i in np.concatenate([later, done]))
-            open_ &= ~copies
-        return np.array(leaders, np.int64)
-
-    def regions(tree: np.ndarray, deeper: np.ndarray) -> Iterator[np.ndarray]:
+            columns = [first.view(np.int64), deeper.view(np.int64), batch.column("id"), batch.column("n_shingles"), sketch, second]
+            yield pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], ["tree", "deeper", "id", "n", "sketch", "second"])
+
+
+def _most_alike(sizes: np.ndarray, sketches: np.ndarray, components: np.ndarray, partners: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of positions: each class outside the largest component, and the classes of others most like it."""
+    unlike = sum(np.bitwise_count(bits[:, None] ^ bits).astype(np.int64) for bits in sketches)
+    asked = (unlike <= FAR_BITS) & (components[:, None] != components)
+    asked &= 100 * np.minimum.outer(sizes, sizes) >= percent * np.maximum.outer(sizes, sizes)
+    names, members = np.unique(components, return_counts=True)
+    asked[components == names[members.argmax()]] = False
+    if len(sizes) > partners + 1:
+        order = np.where(asked, unlike, 1000) * len(sizes) + np.arange(len(sizes))
+        best = np.argpartition(order, partners - 1, axis=1)[:, :partners]
+        chosen = np.zeros_like(asked)
+        np.put_along_axis(chosen, best, True, axis=1)
+        asked &= chosen
+    return np.nonzero(np.triu(asked | asked.T))
+
+
+def _candidates(percent: int, partners: int, at_cuts: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Candidate pairs in each region of a sorted task; with ``at_cuts`` also the first classes of its first and last region."""
+
+    def parts(rows: np.ndarray, ids: np.ndarray) -> Iterator[np.ndarray]:
+        """A region that no value splits any more, in parts that change with each round and share the first classes."""
+        first, rest = rows[:ANCHORS], rows[ANCHORS:]
+        mixed_up = rest[np.argsort(mixed(ids[rest].view(np.uint64) ^ np.uint64(partners)), kind="stable")]
+        for start in range(0, len(rest), CROWDED):
+            yield np.concatenate([first, np.sort(mixed_up[start : start + CROWDED])])
+
+    def regions(tree: np.ndarray, deeper: np.ndarray, ids: np.ndarray) -> Iterator[np.ndarray]:
         todo = [(rows, 0) for rows in np.split(np.arange(len(tree)), np.flatnonzero(np.diff(tree)) + 1) if len(rows) > 1]
         while todo:
             rows, depth = todo.pop()
-            if len(rows) <= CROWDED or depth == MORE_VALUES:
+            if len(rows) <= CROWDED:
                 yield rows
+            elif depth == MORE_VALUES:
+                yield from parts(rows, ids)
             else:
                 prefix = deeper[rows].view(np.uint64) >> np.uint64(16 * (MORE_VALUES - depth - 1))
                 order = np.argsort(prefix, kind="stable")
                 cuts = np.flatnonzero(np.diff(prefix[order])) + 1
+                todo.append((rows[:ANCHORS], MORE_VALUES))
                 todo.extend((rows[part], depth + 1) for part in np.split(order, cuts) if len(part) > 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,26 +140,23 @@ def _candidates(percent: int, sure: int, at_cuts: bool) -> Callable[[Iterator[pa
         if not held:
             return
         table = pa.Table.from_batches(held)
-        tree, deeper, ids, sizes, bits, opened = (table.column(c).to_numpy() for c in ("tree", "deeper", "id", "n", "sketch", "open"))
-        unsigned = bits.view(np.uint64)  # the count of a negative number's bits is that of its absolute value
-        pairs: list = []
-        cut = [np.arange(0)]
-        for rows in regions(tree, deeper):
-            leaders = led(rows, ids, sizes, unsigned, opened, pairs)
-            if at_cuts and (tree[rows[0]] == tree[0] or tree[rows[0]] == tree[-1]):
-                cut.append(leaders)
+        tree, deeper, ids, sizes, sketch, second, components = (table.column(c).to_numpy() for c in table.column_names)
+        sketches = [bits.view(np.uint64) for bits in (sketch, second)]  # the count of a negative number's bits is that of its absolute value
+        left, right = [np.arange(0)], [np.arange(0)]
+        for rows in regions(tree, deeper, ids):
+            # In a small region, the first round has asked for every pair.
+            if (partners > PARTNERS and len(rows) <= PARTNERS + 1) or (components[rows] == components[rows[0]]).all():
+                continue
+            a, b = _most_alike(sizes[rows], [bits[rows] for bits in sketches], components[rows], partners, percent)
+            left.append(rows[a])
+            right.append(rows[b])
+        again = np.arange(0)
         if at_cuts:
-            for end in (tree[0], tree[-1]):
-                alone = np.flatnonzero(tree == end)
-                if len(alone) == 1:
-                    cut.append(alone)
-        left, right, copies = np.array(pairs, np.int64).reshape(-1, 3).T
-        again = np.unique(np.concatenate(cut)).astype(np.int64)
-        rows = np.concatenate([left, again])
-        partner = pa.array(np.concatenate([ids[right], again]), mask=np.arange(len(rows)) >= len(left))
-        done = pa.array(np.concatenate([copies, np.zeros(len(again), np.int64)]).astype(bool))
-        columns = [pa.array(c[rows]) for c in (tree, deeper, ids, sizes, bits, opened)]
-        yield pa.RecordBatch.from_arrays([*columns, partner, done], ["tree", "deeper", "id", "n", "sketch", "open", "partner", "done"])
+            again = np.unique(np.concatenate([np.flatnonzero(tree == end)[:ANCHORS] for end in (tree[0], tree[-1])]))
+        one, other = np.concatenate(left), np.concatenate(right)
+        partner = pa.array(np.concatenate([ids[other], ids[again]]), mask=np.arange(len(one) + len(again)) >= len(one))
+        found = table.take(pa.array(np.concatenate([one, again]))).append_column("partner", partner)
+        yield from found.combine_chunks().to_batches()
 
     return run
 
@@ -185,16 +184,14 @@ def _confirmed(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
     return run
 
 
-def candidate_pairs(entries: DataFrame, percent: int, sure: int) -> DataFrame:
-    """Pairs ``a < b`` of classes that neighbour each other in some tree; ``done`` where ``a`` finished ``b``."""
+def candidate_pairs(entries: DataFrame, percent: int, partners: int) -> DataFrame:
+    """Pairs ``a < b`` of classes in different components that neighbour each other in some tree."""
     tasks = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    entries = entries.select("tree", "deeper", "id", "n", "sketch", "open")
     spread = entries.repartitionByRange(tasks, "tree", "deeper", "id").sortWithinPartitions("tree", "deeper", "id")
-    found = stored(spread.mapInArrow(_candidates(percent, sure, at_cuts=True), FOUND))
+    found = stored(spread.mapInArrow(_candidates(percent, partners, at_cuts=True), FOUND))
     at_cuts = found.where("partner IS NULL").select(entries.columns).repartition("tree").sortWithinPartitions("tree", "deeper", "id")
-    again = at_cuts.mapInArrow(_candidates(percent, sure, at_cuts=False), FOUND)
-    pairs = found.union(again).where("id != partner")
-    return pairs.groupBy(F.least("id", "partner").alias("a"), F.greatest("id", "partner").alias("b")).agg(F.max("done").alias("done"))
+    again = at_cuts.mapInArrow(_candidates(percent, partners, at_cuts=False), FOUND)
+    return found.union(again).where("id != partner").select(F.least("id", "partner").alias("a"), F.greatest("id", "partner").alias("b")).distinct()
 
 
 def confirm_pairs(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -208,25 +205,20 @@ def confirm_pairs(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -
     return both.mapInArrow(_confirmed(percent), "a long, b long")
 
 
-def linked_pairs(docs: DataFrame, classes: DataFrame, width: int, percent: int) -> DataFrame:
-    """Links ``a < b`` between similar classes, enough to hold every group together.
-
-    Each round opens the classes again that the round before finished by
-    mistake, and asks for more likeness before it finishes any.
-    """
+def class_components(docs: DataFrame, classes: DataFrame, links: DataFrame, width: int, percent: int) -> DataFrame:
+    """``id`` and ``component`` of the classes that ``links(a, b)`` or their similarity joins to others."""
     entries = stored(classes.where("n_shingles > 0").mapInArrow(_entries, ENTRIES))
-    turn = entries.withColumn("open", F.lit(True))
-    tried = links = None
-    for sure in SURE_BITS:
-        pairs = stored(candidate_pairs(turn, percent, sure))
-        new = pairs.select("a", "b") if tried is None else stored(pairs.select("a", "b").join(tried, ["a", "b"], "left_anti"))
-        found = stored(confirm_pairs(docs, new, width, percent))
-        tried, links = (new, found) if tried is None else (tried.union(new), links.union(found))
-        mistaken = stored(pairs.where("done").join(links, ["a", "b"], "left_anti").select(F.col("b").alias("id")).distinct())
-        if mistaken.isEmpty():
-            break
-        turn = entries.join(mistaken.withColumn("open", F.lit(True)), "id", "left").withColumn("open", F.coalesce("open", F.lit(False)))
-    return links
+    components, partners, tried = connected_components(links), PARTNERS, None
+    while True:
+        turn = entries.join(components, "id", "left").select(*entries.columns, F.coalesce("component", "id").alias("component"))
+        pairs = candidate_pairs(turn, percent, partners)
+        pairs = stored(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"))
+        found = stored(confirm_pairs(docs, pairs, width, percent))
+        if found.isEmpty():
+            return components
+        links = links.union(found)
+        tried = pairs if tried is None else tried.union(pairs)
+        components, partners = connected_components(links), 4 * partners
 
 
 def group_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -244,12 +236,11 @@ def group_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         .agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature"))
     )
     classes = stored(classes)
-    links = linked_pairs(docs, classes, width, percent)
     # A document in several rows may be in several classes; they belong together.
     repeated = summaries.join(classes.select("digest", "id"), "digest").where("doc_id != id").groupBy("doc_id").agg(
         F.min("id").alias("a"), F.max("id").alias("b")
     )
-    components = connected_components(links.union(repeated.where("a < b").select("a", "b"))).alias("c")
+    components = class_components(docs, classes, stored(repeated.where("a < b").select("a", "b")), width, percent).alias("c")
     named = (
         summaries.select("doc_id", "n_shingles", "digest").alias("s")
         .join(classes.select("digest", "id").alias("k"), (F.col("s.digest") == F.col("k.digest")) & (F.col("s.n_shingles") > 0) & F.col("s.doc_id").isNotNull(), "left")
