@@ -216,7 +216,8 @@ def class_components(docs: DataFrame, classes: DataFrame, links: DataFrame, widt
         found = stored(confirm_pairs(docs, pairs, width, percent))
         if found.isEmpty():
             return components
-        links = links.union(found)
+        # Every known member's link to its component stands for all earlier links.
+        links = components.select(F.col("component").alias("a"), F.col("id").alias("b")).union(found)
         tried = pairs if tried is None else tried.union(pairs)
         components, partners = connected_components(links), 4 * partners
 
