@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partsledger.functions.grouping import collect_top_k
+from partsledger.operators import compare as C
 from partsledger.operators import exports as X
 from partsledger.operators import reconcile as R
 from partsledger.session import checkpoint_dir, materialize
-from partsledger.sources.tables import read_table
+from partsledger.sources.tables import read_table, table_path
 
 
 def _lines(spark: SparkSession, root: str) -> DataFrame:
@@ -188,24 +189,30 @@ def publish_price_exports(spark: SparkSession, root: str, out: str | None = None
     return manifest
 
 
-def retract_failed_lists(spark: SparkSession, root: str, purge: bool = False) -> DataFrame:
-    """Ledger rows with the outcome of each list; optionally without the rows of failed ones.
+def retract_failed_lists(spark: SparkSession, root: str, purge: bool = False, out: str | None = None) -> DataFrame:
+    """Lists whose latest processing attempt failed, after marking them on a new copy of the ledger.
 
-    A list has failed when no row of it reconciled (every row circular or
-    pending) or when it has no staged rows at all.
+    Writes to ``out``, by default a fresh folder in the shared checkpoint
+    folder: the ledger with each list's status, or with ``purge`` the ledger
+    and the price lines without the failed lists. The tables in ``root`` stay.
     """
-    items = reconciled_items(spark, root)
-    lists = _lists(spark, root)
-    stats = items.groupBy("price_list_id").agg(
-        F.count(F.lit(1)).alias("_rows"),
-        F.count_if(F.col("reconciliation_status").isin("OK", "NO_SUPERSESSION")).alias("_good"),
-    )
-    marked = lists.join(stats, "price_list_id", "left").select(
-        "price_list_id", "price_list_seq", "supplier", "brand", "valid_from_date",
-        F.coalesce("_rows", F.lit(0)).cast("bigint").alias("staged_rows"),
-        F.when(F.col("_rows").isNull(), F.lit("no staged rows"))
-        .when(F.col("_good") == 0, F.lit("no reconciled rows")).alias("failure_reason"),
-    ).withColumn("status", F.when(F.col("failure_reason").isNotNull(), F.lit("FAILED")).otherwise(F.lit("COMPLETED")))
-    return marked.withColumn(
-        "removed_rows", F.when(F.lit(purge) & (F.col("status") == "FAILED"), F.col("staged_rows")).otherwise(F.lit(0))
-    )
+    out = out or f"{checkpoint_dir(spark).rstrip('/')}/retracted-{uuid.uuid4().hex}"
+    lists, lines = _lists(spark, root), _lines(spark, root)
+    failed = materialize(C.failed_lists(read_table(spark, root, "list_attempts"), lists, lines))
+    if purge:
+        for name, table in (("price_lists", lists), ("price_lines", lines)):
+            table.join(failed.select("price_list_id"), "price_list_id", "left_anti").select(table.columns).write.parquet(table_path(out, name))
+    else:
+        lists.join(failed.select("price_list_id", "status"), "price_list_id", "left").write.parquet(table_path(out, "price_lists"))
+    return failed
+
+
+def price_list_changes(spark: SparkSession, root: str) -> DataFrame:
+    """What each list changes against the supplier's previous one for the brand and currency."""
+    staged = _lists(spark, root).join(_lines(spark, root).select("price_list_id").distinct(), "price_list_id", "left_semi")
+    return C.list_changes(reconciled_items(spark, root), staged)
+
+
+def master_supersessions(spark: SparkSession, root: str) -> DataFrame:
+    """Every part known to be replaced, per brand, with its successor and the last part of its chain."""
+    return C.master_supersessions(R.deduplicate_parts(_lines(spark, root)), _lists(spark, root))
