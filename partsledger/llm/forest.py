@@ -41,7 +41,7 @@ SIGNATURE = TREES * FIRST_VALUES
 CROWDED = 512
 # Of 128 sketch bits: a pair at similarity 0.8 differs in 13 on average, unrelated texts in 64.
 FAR_BITS = 31
-# Partners that a class asks for in the first round; each later round asks for four times as many.
+# Partners that a class asks for in the first round; each later round asks for twice as many.
 PARTNERS = 2
 # Classes of a region that meet all its parts, where it is cut.
 ANCHORS = 16
@@ -219,7 +219,7 @@ def class_components(docs: DataFrame, classes: DataFrame, links: DataFrame, widt
         # Every known member's link to its component stands for all earlier links.
         links = components.select(F.col("component").alias("a"), F.col("id").alias("b")).union(found)
         tried = pairs if tried is None else tried.union(pairs)
-        components, partners = connected_components(links), 4 * partners
+        components, partners = connected_components(links), 2 * partners
 
 
 def group_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
