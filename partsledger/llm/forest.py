@@ -15,6 +15,11 @@ few pairs per class instead of all pairs. Trees are cut into tasks by sorted
 ranges, whatever the size of a region; the first classes of regions at a cut
 meet again in a second pass.
 
+What is still apart then is compared in full: in every region, each class
+outside the largest group meets all classes of other groups, and every pair not
+yet refused that is alike enough by sketch and size is confirmed. So a pair
+isn't lost among many that are nearly as alike, nor between parts of a region.
+
 Documents without words link with nothing. Rows without doc_id are not
 compared and stay alone. Rows that share a doc_id count as one document.
 """
@@ -45,6 +50,8 @@ FAR_BITS = 31
 PARTNERS = 2
 # Classes of a region that meet all its parts, where it is cut.
 ANCHORS = 16
+# Classes of a region that one task compares with those still apart.
+BLOCK = 1024
 
 ENTRIES = "tree long, deeper long, id long, n long, sketch long, second long"
 FOUND = f"{ENTRIES}, component long, partner long"
@@ -194,6 +201,26 @@ def candidate_pairs(entries: DataFrame, percent: int, partners: int) -> DataFram
     return found.union(again).where("id != partner").select(F.least("id", "partner").alias("a"), F.greatest("id", "partner").alias("b")).distinct()
 
 
+def pairs_still_apart(entries: DataFrame, percent: int) -> DataFrame:
+    """All pairs ``a < b`` of classes in different components that share a region and are alike enough by sketch and size."""
+    groups = entries.groupBy("tree", "component").count().groupBy("tree")
+    regions = groups.agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.sum("count").alias("members"), F.count("*").alias("groups"))
+    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
+    apart = stored(entries.drop("deeper").join(regions.where("groups > 1").select("tree", "largest", blocks.alias("blocks")), "tree"))
+    asking = apart.where("component != largest").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).alias("x")
+    asked = apart.withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int")).alias("y")
+    unlike = F.bit_count(F.col("x.sketch").bitwiseXOR(F.col("y.sketch"))) + F.bit_count(F.col("x.second").bitwiseXOR(F.col("y.second")))
+    alike = (
+        (F.col("x.tree") == F.col("y.tree"))
+        & (F.col("x.block") == F.col("y.block"))
+        & (F.col("x.component") != F.col("y.component"))
+        & ((F.col("x.id") < F.col("y.id")) | (F.col("y.component") == F.col("y.largest")))
+        & (unlike <= FAR_BITS)
+        & (100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n"))
+    )
+    return asking.join(asked, alike).select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
+
+
 def confirm_pairs(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
     involved = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
@@ -209,17 +236,23 @@ def class_components(docs: DataFrame, classes: DataFrame, links: DataFrame, widt
     """``id`` and ``component`` of the classes that ``links(a, b)`` or their similarity joins to others."""
     entries = stored(classes.where("n_shingles > 0").mapInArrow(_entries, ENTRIES))
     components, partners, tried = connected_components(links), PARTNERS, None
+
+    def joined(found: DataFrame) -> DataFrame:
+        # Every known member's link to its component stands for all earlier links.
+        return connected_components(components.select(F.col("component").alias("a"), F.col("id").alias("b")).union(found))
+
     while True:
         turn = entries.join(components, "id", "left").select(*entries.columns, F.coalesce("component", "id").alias("component"))
         pairs = candidate_pairs(turn, percent, partners)
         pairs = stored(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"))
         found = stored(confirm_pairs(docs, pairs, width, percent))
-        if found.isEmpty():
-            return components
-        # Every known member's link to its component stands for all earlier links.
-        links = components.select(F.col("component").alias("a"), F.col("id").alias("b")).union(found)
         tried = pairs if tried is None else tried.union(pairs)
-        components, partners = connected_components(links), 2 * partners
+        if found.isEmpty():
+            break
+        components, partners = joined(found), 2 * partners
+    rest = stored(pairs_still_apart(turn, percent).join(tried, ["a", "b"], "left_anti"))
+    found = stored(confirm_pairs(docs, rest, width, percent))
+    return components if found.isEmpty() else joined(found)
 
 
 def group_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:

@@ -63,6 +63,15 @@ def test_crowd_of_near_copies_and_odd_texts(spark):
     assert group_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_pair_among_texts_nearly_as_alike(spark):
+    base = [f"w{i}" for i in range(150)]
+    # Filled-in templates: any two have 129 of 163 shingles in common, just under 80%.
+    texts = {i: " ".join(base[:60] + [f"x{i}v{j}" for j in range(13)] + base[73:]) for i in range(300)}
+    texts[299] = texts[299].replace("x299v0 ", "x17v0 ")
+    got = group_documents(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), width=5).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: 17 if i == 299 else i for i in texts}
+
+
 def test_vectors(spark):
     draw = np.random.default_rng(3)
     centres = draw.standard_normal((60, 24))
