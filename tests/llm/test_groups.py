@@ -72,6 +72,20 @@ def test_pair_among_texts_nearly_as_alike(spark):
     assert {r.doc_id: r.component_id for r in got} == {i: 17 if i == 299 else i for i in texts}
 
 
+def test_texts_with_one_partner_in_a_large_group(spark):
+    base = [f"w{i}" for i in range(150)]
+    texts = {}
+    for i in range(1500):
+        own = list(base)
+        own[i % 10 if i >= 6 else 20 + 20 * i] = f"x{i}"
+        texts[i] = " ".join(own)
+    # Each shares 80% with the one text whose own word is inside its changed words, and 75% with all others.
+    for i in range(6):
+        texts[2000 + i] = " ".join(base[: 15 + 20 * i] + [f"y{i}v{j}" for j in range(12)] + base[27 + 20 * i :])
+    got = group_documents(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), width=5).collect()
+    assert {r.component_id for r in got} == {0}
+
+
 def test_vectors(spark):
     draw = np.random.default_rng(3)
     centres = draw.standard_normal((60, 24))
