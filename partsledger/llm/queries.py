@@ -9,7 +9,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partsledger.llm import bpe, caps, forest, markov, mixing, passages, pseudonyms, quality, templates, warc
+from partsledger.llm import bpe, caps, divergence, forest, markov, mixing, packing, passages, pseudonyms, quality, templates, warc
 from partsledger.llm.store import stored
 from partsledger.session import checkpoint_dir
 from partsledger.sources.tables import read_table
@@ -96,3 +96,20 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The log10 probability of every document under word counts and under the trained model."""
     return markov.score_documents(read_table(spark, folder, "documents"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every piece of every document, with its place in the training sequences and a checksum of its tokens.
+
+    The environment variable TOKENIZER_DIR names the folder of tokenizer files.
+    """
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    packed = packing.pack_documents(read_table(spark, folder, "documents"), tokenizer)
+    return packed.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", F.lit(0).cast("long").alias("offset")
+    )
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ, and the terms that each favours."""
+    return divergence.audit_sources(read_table(spark, folder, "documents"))
