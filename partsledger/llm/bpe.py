@@ -107,11 +107,11 @@ def _joined(leaves: list[tuple[bytes, np.ndarray]], total: int, leaf: int, sizes
     return join_halves(left, _joined(leaves, total - total // 2, leaf, sizes, encode), sizes, encode)
 
 
-def _encode(model: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _encode(model: str, make: Callable[[str], Encoder] = Encoder) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Add ``ids``, in batches of bounded size."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(model)
+        encoder = make(model)
         for batch in batches:
             start, size, ids = 0, 0, []
             for i, text in enumerate(batch.column("text")):
@@ -176,14 +176,14 @@ def _join_leaves(model: str, leaf: int) -> Callable[[pa.Table], pa.Table]:
     return run
 
 
-def encode_texts(docs: DataFrame, tokenizer_file: str, leaf: int = LEAF) -> DataFrame:
-    """``docs`` with ``ids`` in place of ``text``; its other columns pass through."""
+def encode_texts(docs: DataFrame, tokenizer_file: str, leaf: int = LEAF, make: Callable[[str], Encoder] = Encoder) -> DataFrame:
+    """``docs`` with ``ids`` in place of ``text``; its other columns pass through. Tasks encode with what ``make`` returns."""
     model = Path(tokenizer_file).read_text(encoding="utf-8")
     docs = docs.drop("ids")
     others = [f for f in docs.schema.fields if f.name != "text"]
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in others), "ids binary"])
     unsplit: Column = (F.coalesce(F.char_length("text"), F.lit(0)) > leaf) & F.col("text").rlike(rf"[^ \n]{{{min(leaf, 1 << 16)}}}")
-    plain = docs.where(~F.coalesce(unsplit, F.lit(False))).mapInArrow(_encode(model), schema)
+    plain = docs.where(~F.coalesce(unsplit, F.lit(False))).mapInArrow(_encode(model, make), schema)
     long = docs.where(unsplit)
     texts = long.select(F.sha2("text", 256).alias("key"), "text").dropDuplicates(["key"])
     leaves = stored(texts.mapInArrow(_cut(leaf), "key string, leaf int, total long, text string"))

@@ -12,20 +12,57 @@ counts are added up to place them.
 
 from __future__ import annotations
 
+import json
+import re
 from collections.abc import Callable, Iterator
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from partsledger.llm.bpe import encode_texts
+from partsledger.llm.bpe import Encoder, encode_texts, token_bytes
 from partsledger.llm.store import stored
 
 # Tokens of the longest sequence, a power of two.
 LONGEST = 1024
 
+# How byte-level vocabularies of this kind split a text before they merge bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Characters that every version of Unicode files under the same kind: Latin, Greek and Cyrillic letters, and ASCII.
+SETTLED = re.compile(r"[\x20-\x7E\t\n\r\u00C0-\u00FF\u0391-\u03A1\u03B1-\u03C9\u0410-\u044F]*")
+# More white space than the split pattern can pass.
+LONG_SPACE = re.compile(r"[ \t\n\r]{1000}")
+
+
+class RankEncoder(Encoder):
+    """Encodes texts in settled characters by the ranks of merged tokens, several times as fast; others as usual."""
+
+    def __init__(self, model: str):
+        super().__init__(model)
+        added = {t["content"]: t["id"] for t in json.loads(model)["added_tokens"]}
+        self.added = list(added)
+        ranks = {b: i for i, b in enumerate(token_bytes(self.tokenizer)) if i not in added.values()}
+        self.ranks = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+    def text(self, text: str) -> bytes:
+        if SETTLED.fullmatch(text) and not LONG_SPACE.search(text) and not any(t in text for t in self.added):
+            return np.array(self.ranks.encode_ordinary(text), "<u4").tobytes()
+        return super().text(text)
+
+
+def encoder_for(model: str) -> type[Encoder]:
+    """RankEncoder for plain byte-level vocabularies whose ids follow the order of merging."""
+    parts = json.loads(model)
+    vocabulary = parts["model"]["vocab"]
+    merged = [vocabulary["".join(m if isinstance(m, list) else m.split(" "))] for m in parts["model"]["merges"]]
+    before = parts["pre_tokenizer"]
+    plain = before["type"] == "ByteLevel" and not before["add_prefix_space"] and before.get("use_regex", True) and not parts["normalizer"]
+    return RankEncoder if plain and merged == sorted(merged) else Encoder
+
 
 def binary_lengths(tokens: int, longest: int = LONGEST) -> list[int]:
     """Powers of two up to ``longest`` that add up to ``tokens``, longest first."""
@@ -76,7 +113,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end: int = 0, longest:
     32-bit integers.
     """
     closing = F.lit(bytearray(end.to_bytes(4, "little")))
-    encoded = encode_texts(docs.select("doc_id", "text"), tokenizer_file).select("doc_id", F.concat("ids", closing).alias("ids"))
+    make = encoder_for(Path(tokenizer_file).read_text(encoding="utf-8"))
+    encoded = encode_texts(docs.select("doc_id", "text"), tokenizer_file, make=make).select("doc_id", F.concat("ids", closing).alias("ids"))
     doc_id = docs.schema["doc_id"].dataType.simpleString()
     pieces = stored(encoded.mapInArrow(_cut(longest), f"doc_id {doc_id}, start long, length long, doc_tokens long, task long, number long, ids binary"))
 

@@ -8,6 +8,8 @@ from zlib import crc32
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from partsledger.llm import packing, queries
@@ -20,6 +22,17 @@ def ids_of(text):
     return [*LIBRARY.encode(text or "", add_special_tokens=False).ids, 0]
 
 
+RANKED = packing.encoder_for(open(FILE, encoding="utf-8").read())(open(FILE, encoding="utf-8").read())
+PARTS = ["a", "The", " the", "'s", "'", "'ll", "LL", "!!", "9", "2024", "é", "ß", "Жук", "λ", "中文", "😀", "<|endoftext|>", "==", " ", "  ", "\n", "\t", "\r\n", "\x1c", "\x85", "\xa0", " " * 1001]
+
+
+@settings(max_examples=1500, deadline=None)
+@given(st.one_of(st.lists(st.sampled_from(PARTS), max_size=40).map("".join), st.text(st.characters(max_codepoint=0x450, exclude_categories=["Cs"]), max_size=50)))
+def test_encoding_by_ranks_equals_the_library(text):
+    assert isinstance(RANKED, packing.RankEncoder)
+    assert np.frombuffer(RANKED.text(text), "<u4").tolist() == ids_of(text)[:-1]
+
+
 def test_binary_lengths():
     assert packing.binary_lengths(1024 * 2 + 5) == [1024, 1024, 4, 1]
     assert packing.binary_lengths(1024) == [1024] and packing.binary_lengths(0) == []
