@@ -26,30 +26,45 @@ BETWEEN_TERMS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 # Shares are counted in parts of this number, and each term is taken to occur so often more in each source.
 WHOLE, EXTRA = 1_000_000_000, 5
 # Sources times terms in one shard.
-CELLS = 2_000_000
+CELLS = 200_000
+# Partial counts that a task merges before it passes them on.
+MERGED = 1_000_000
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _partial_counts(part: pa.RecordBatch) -> list[pa.Table]:
     """Occurrences of each term by language and source, and the documents that hold it.
 
     A row without a term stands for every language and source with documents.
     """
+    keys = pa.table({"lang": part["lang"], "source": part["source"], "document": np.arange(part.num_rows)})
+    terms = pc.split_pattern_regex(pc.ascii_lower(part["text"].cast(pa.string())), pattern=BETWEEN_TERMS)
+    flat = pc.list_flatten(terms).dictionary_encode()
+    found = pa.table({"document": pc.list_parent_indices(terms), "term": flat.indices})
+    found = found.group_by(["document", "term"]).aggregate([([], "count_all")])
+    places = keys.select(["lang", "source"]).take(found["document"])
+    found = pa.table({"lang": places["lang"], "source": places["source"], "term": flat.dictionary.take(found["term"].combine_chunks()), "n": found["count_all"], "docs": np.ones(len(found), np.int64)})
+    groups = keys.group_by(["lang", "source"]).aggregate([])
+    none = np.zeros(len(groups), np.int64)
+    whole = pa.table({"lang": groups["lang"], "source": groups["source"], "term": pa.nulls(len(groups), pa.string()), "n": none, "docs": none})
+    return [found.filter(pc.not_equal(found["term"], "")), whole]
+
+
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    waiting: list[pa.Table] = []
+
+    def merged() -> pa.Table:
+        sums = pa.concat_tables(waiting).group_by(["lang", "source", "term"]).aggregate([("n", "sum"), ("docs", "sum")])
+        return sums.rename_columns({"n_sum": "n", "docs_sum": "docs"}).select(COUNTS.names).cast(COUNTS)
+
     for batch in batches:
         for part, _ in text_chunks(batch, "text"):
-            keys = pa.table({"lang": part["lang"], "source": part["source"], "document": np.arange(part.num_rows)})
-            terms = pc.split_pattern_regex(pc.ascii_lower(part["text"].cast(pa.string())), pattern=BETWEEN_TERMS)
-            flat = pc.list_flatten(terms).dictionary_encode()
-            found = pa.table({"document": pc.list_parent_indices(terms), "term": flat.indices})
-            found = found.group_by(["document", "term"]).aggregate([([], "count_all")])
-            found = pa.table({"lang": keys["lang"].take(found["document"]), "source": keys["source"].take(found["document"]), "term": found["term"], "n": found["count_all"]})
-            sums = found.group_by(["lang", "source", "term"]).aggregate([("n", "sum"), ("n", "count")])
-            sums = sums.set_column(sums.schema.get_field_index("term"), "term", flat.dictionary.take(sums["term"].combine_chunks()))
-            sums = sums.rename_columns({"n_sum": "n", "n_count": "docs"}).filter(pc.not_equal(sums["term"], ""))
-            groups = keys.group_by(["lang", "source"]).aggregate([])
-            yield from sums.select(COUNTS.names).cast(COUNTS).to_batches()
-            yield from pa.Table.from_pydict(
-                {"lang": groups["lang"], "source": groups["source"], "term": pa.nulls(len(groups), pa.string()), "n": np.zeros(len(groups), np.int64), "docs": np.zeros(len(groups), np.int64)}, COUNTS
-            ).to_batches()
+            waiting += _partial_counts(part)
+            if sum(map(len, waiting)) > MERGED:
+                waiting = [merged()]
+                if len(waiting[0]) > MERGED // 2:
+                    yield from waiting.pop().to_batches(100_000)
+    if waiting:
+        yield from merged().to_batches(100_000)
 
 
 COUNTS = pa.schema([("lang", pa.string()), ("source", pa.string()), ("term", pa.string()), ("n", pa.int64()), ("docs", pa.int64())])
