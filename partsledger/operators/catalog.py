@@ -143,6 +143,42 @@ def expire_ledger(seen: DataFrame, as_of: str, days: int = LEDGER_RETENTION_DAYS
     return kept.select("supplier_code", "supplier_filename", "valid_from_text", "output_id", "recorded_at").distinct()
 
 
+def judge_web_files(landed: DataFrame, dated: DataFrame, families: DataFrame, seen: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """Supplier, brand and terms of each landed web file by its catalog entries, and why it is left out, if it is.
+
+    The newest version among a file's entries counts. A file was seen when the
+    ledger had recorded that version, or an undated one, before it landed.
+    """
+    entry = ["supplier_code", "supplier_filename"]
+    listed = dated.join(families.select("listing_id", "supplier_filename", "brand"), ["listing_id", "supplier_filename"], "left").groupBy(*entry).agg(
+        F.max("version").alias("version"), F.min("brand").alias("listed_brand"), F.lit(True).alias("is_listed")
+    )
+    files = landed.select("file_id", "supplier_code", F.col("filename").alias("supplier_filename"), "landed_at").join(listed, entry, "left")
+    recorded = ledger_dates(seen).select(*entry, "stored", "recorded_at").distinct()
+    known = files.join(recorded, entry).where("recorded_at < landed_at AND (stored IS NULL OR stored = version)").select("file_id").distinct()
+    owners = suppliers.where("web_code IS NOT NULL").groupBy(F.col("web_code").alias("supplier_code")).agg(
+        F.min_by(F.struct("supplier", "default_brand", "brand_terms", "location", "currency", "decimal_format", "discount_percent"), "ord").alias("s")
+    )
+    found = files.join(known.withColumn("is_seen", F.lit(True)), "file_id", "left").join(owners, "supplier_code", "left")
+    found = found.withColumn("brand", F.coalesce("listed_brand", "s.default_brand"))
+    found = found.withColumn("term", F.get(F.filter("s.brand_terms", lambda t: F.upper(t["brand"]) == F.upper("brand")), 0))
+    currency = F.coalesce("term.currency", "s.currency")
+    reason = (
+        F.when(F.col("is_listed").isNull(), "not in any listing")
+        .when(F.col("is_seen"), "version seen before")
+        .when(F.col("s").isNull(), "unknown supplier")
+        .when(F.col("term").isNull(), "brand without terms")
+        .when(~F.col("term.enabled"), "brand disabled")
+        .when(currency.isNull(), "missing currency")
+    )
+    return found.select(
+        "file_id", "brand", F.col("s.supplier").alias("supplier_name"), F.coalesce("term.location", "s.location").alias("location"),
+        currency.alias("currency"), F.coalesce("term.decimal_format", "s.decimal_format").alias("decimal_format"),
+        F.coalesce("term.discount_percent", "s.discount_percent").cast("decimal(7,4)").alias("discount_percent"),
+        F.col("term.splice").cast("int").alias("splice"), "version", reason.alias("reason"),
+    )
+
+
 def filter_catalog(entries: DataFrame, families: DataFrame, dated: DataFrame, suppliers: DataFrame,
                    brands: DataFrame, file_limit: int | None = None) -> DataFrame:
     """Each catalog entry with the decision to keep it or the reason it is skipped.

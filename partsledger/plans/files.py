@@ -43,18 +43,18 @@ def _rules(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFr
     )
 
 
-def raw_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Raw rows of every readable landed file, materialized once for the layout steps."""
-    return materialize(S.raw_rows(_files(spark, root)))
+def raw_rows(spark: SparkSession, root: str, landed: DataFrame | None = None) -> DataFrame:
+    """Raw rows of every readable file of ``landed`` (by default all), materialized once for the layout steps."""
+    return materialize(S.raw_rows(_files(spark, root) if landed is None else landed))
 
 
 def raw_cells(spark: SparkSession, root: str) -> DataFrame:
     return raw_rows(spark, root).select("file_id", "row_idx", "cells")
 
 
-def _layout(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """Raw rows, header matches, header rows and price columns of every landed file."""
-    raw = raw_rows(spark, root)
+def _layout(spark: SparkSession, root: str, landed: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Raw rows, header matches, header rows and price columns of every file of ``landed`` (by default all)."""
+    raw = raw_rows(spark, root, landed)
     variants, brands, currencies = _rules(spark, root)
     matches = materialize(L.match_headers(raw, variants, brands, currencies))
     headers = materialize(L.choose_header_row(raw, matches, variants))

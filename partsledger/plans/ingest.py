@@ -2,68 +2,79 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partsledger.operators import archive as R
-from partsledger.operators import attribution as MA
+from partsledger.operators import backfill as B
 from partsledger.operators import catalog as C
 from partsledger.operators import layout as L
 from partsledger.operators import standardize as N
 from partsledger.plans import files as files
 from partsledger.plans import mail as mail
-from partsledger.session import materialize
+from partsledger.session import checkpoint_dir, materialize
 from partsledger.sources import web as W
+from partsledger.sources.logs import scan_logs
 from partsledger.sources.tables import read_table
 
 
-def mail_files(spark: SparkSession, root: str, lay: dict[str, DataFrame]) -> DataFrame:
-    """Admitted mail attachments with their attribution and terms, one row per landed file."""
-    att = mail._attribution(spark, root, lay)
-    suppliers = att["suppliers"].select(F.col("ord").alias("supplier_ord"), "supplier", "ignore_brands")
-    with_header = lay["headers"].where(F.col("header_row").isNotNull()).select(F.col("file_id").alias("attachment_id"))
-    chosen = (
-        att["attachments"].where("supported").select("message_id", "attachment_id")
-        .join(with_header, "attachment_id", "left_semi")
-        .join(att["attributed"].select("message_id", "supplier_ord"), "message_id")
-        .join(att["brands"].select("message_id", "attachment_id", "brand"), ["message_id", "attachment_id"])
-        .join(att["terms"].where(~F.col("rejected")), ["message_id", "attachment_id"])
-        .join(F.broadcast(suppliers), "supplier_ord")
+# What a file's rows need to know about it.
+TERMS = ("file_id", "brand", "supplier_name", "location", "currency", "decimal_format", "discount_percent", "splice")
+
+
+def landed_files(spark: SparkSession, root: str, channel: str) -> DataFrame:
+    return read_table(spark, root, "landed_files").where(F.col("channel") == channel)
+
+
+def judge_mail_files(att: dict[str, DataFrame]) -> DataFrame:
+    """Supplier, brand and terms of each supported attachment, and why it is left out, if it is."""
+    key = ["message_id", "attachment_id"]
+    suppliers = att["suppliers"].select(F.col("ord").alias("supplier_ord"), F.col("supplier").alias("supplier_name"), "ignore_brands")
+    found = (
+        att["attachments"].where("supported").select(*key)
+        .join(att["attributed"].select("message_id", "supplier_ord"), "message_id", "left")
+        .join(att["brands"].select(*key, "brand"), key, "left")
+        .join(att["terms"], key, "left")
+        .join(suppliers, "supplier_ord", "left")
     )
-    admitted = chosen.where(
-        F.col("supplier").isNotNull() & F.col("brand").isNotNull()
-        & ~F.exists(F.coalesce("ignore_brands", F.array()), lambda b: F.upper(b) == F.upper(F.col("brand")))
+    ignored = F.exists(F.coalesce("ignore_brands", F.array()), lambda b: F.upper(b) == F.upper("brand"))
+    why = (
+        F.when(F.col("supplier_name").isNull(), "unknown supplier")
+        .when(F.col("brand").isNull(), "unknown brand")
+        .when(ignored, "brand ignored for this supplier")
+        .when(F.coalesce("rejected", F.lit(True)), F.coalesce("reason", F.lit("no terms")))
     )
-    return admitted.select(
-        F.col("attachment_id").alias("file_id"), "brand", F.col("supplier").alias("supplier_name"), "location",
-        "currency", "decimal_format", "discount_percent", "splice",
-    ).dropDuplicates(["file_id"])
+    judged = found.withColumn("file_id", F.col("attachment_id")).withColumn("reason", why)
+    # A file attached to several messages follows the first that admits it.
+    best = F.min_by(F.struct(*TERMS[1:], "message_id", "reason"), F.struct(F.col("reason").isNotNull(), F.col("message_id")))
+    return judged.groupBy("file_id").agg(best.alias("f")).select("file_id", "f.*")
 
 
-def ingest_mail_price_lists(spark: SparkSession, root: str) -> DataFrame:
-    """Standard rows of every mail attachment that passes attribution and layout."""
-    lay = files._layout(spark, root)
+def standard_items(lay: dict[str, DataFrame], admitted: DataFrame) -> DataFrame:
+    """Standard rows of the admitted files among those laid out."""
     kept = L.trim_blank_tail(lay["raw"], lay["headers"])
     prices = L.clean_prices(kept, lay["prices"], lay["currencies"])
-    columns = N.field_columns(lay["matches"], lay["headers"]).join(
-        lay["prices"].select("file_id", "price_col"), "file_id"
-    )
-    admitted = materialize(mail_files(spark, root, lay))
-    return N.standard_rows(kept, columns, prices, admitted, lay["brands"])
+    columns = N.field_columns(lay["matches"], lay["headers"]).join(lay["prices"].select("file_id", "price_col"), "file_id")
+    return N.standard_rows(kept, columns, prices, materialize(admitted.select(*TERMS)), lay["brands"])
 
 
-def _archive_files(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "landed_files").where(F.col("channel") == "archive")
+def ingest_mail_price_lists(spark: SparkSession, root: str) -> DataFrame:
+    """Standard rows of every mail attachment that passes attribution and layout."""
+    lay = files._layout(spark, root, landed_files(spark, root, "mail"))
+    return standard_items(lay, judge_mail_files(mail._attribution(spark, root, lay)).where("reason IS NULL"))
 
 
-def admitted_archive_files(spark: SparkSession, root: str) -> DataFrame:
+def admitted_archive_files(spark: SparkSession, root: str, landed: DataFrame | None = None) -> DataFrame:
     """Every archive file with its parsed list metadata and the reason it is refused, if any."""
-    named = R.parse_archive_names(_archive_files(spark, root).select("file_id", "filename"))
+    landed = landed_files(spark, root, "archive") if landed is None else landed
+    named = R.parse_archive_names(landed.select("file_id", "filename"))
     return R.admit_archive_files(named, read_table(spark, root, "supplier_rules"), read_table(spark, root, "brand_rules"))
 
 
 def load_price_archive(spark: SparkSession, root: str) -> DataFrame:
-    return R.load_price_archive(_archive_files(spark, root), admitted_archive_files(spark, root))
+    return R.load_price_archive(landed_files(spark, root, "archive"), admitted_archive_files(spark, root))
 
 
 def unloaded_lists(spark: SparkSession, root: str, by: str = "key") -> DataFrame:
@@ -86,102 +97,71 @@ def web_downloads(spark: SparkSession, root: str) -> DataFrame:
     ).select("supplier_code", "brand", "f.supplier_filename", "f.version", "f.listing_id")
 
 
-def web_files(spark: SparkSession, root: str, lay: dict[str, DataFrame]) -> DataFrame:
-    """Landed web files with a laid-out sheet, their brand family, supplier and resolved terms.
-
-    The brand comes from the file name (longest configured prefix); files of
-    brands the supplier ignores or has disabled are left out, as are files
-    whose terms lack a location or currency.
-    """
-    brands = read_table(spark, root, "brand_rules")
-    suppliers = read_table(spark, root, "supplier_rules")
-    landed = read_table(spark, root, "landed_files").where(F.col("channel") == "web").join(
-        lay["headers"].where(F.col("header_row").isNotNull()).select("file_id"), "file_id", "left_semi"
-    )
-    as_entries = landed.select(
-        F.col("file_id").alias("listing_id"), "supplier_code", F.col("filename").alias("supplier_filename"),
-        F.lit("landed").alias("kind"), F.lit(None).cast("string").alias("raw_brand"),
-    )
-    family = C.resolve_brand_families(as_entries, brands).select(F.col("listing_id").alias("file_id"), "brand")
-    owners = suppliers.where(F.col("web_code").isNotNull()).groupBy(F.col("web_code").alias("supplier_code")).agg(
-        F.min_by(F.struct("ord", "ignore_brands", "brand_terms"), "ord").alias("o")
-    )
-    located = landed.select("file_id", "supplier_code").join(family, "file_id").join(F.broadcast(owners), "supplier_code")
-    ub = F.upper(F.col("brand"))
-    allowed = located.where(
-        F.col("brand").isNotNull()
-        & ~F.exists(F.coalesce("o.ignore_brands", F.array()), lambda b: F.upper(b) == ub)
-        & ~F.exists(F.coalesce("o.brand_terms", F.array()), lambda t: (F.upper(t["brand"]) == ub) & (t["enabled"] == F.lit(False)))
-    ).select("file_id", "brand", F.col("o.ord").alias("supplier_ord"))
-    evidence = files.currency_evidence_of(spark, root, lay).select(
-        F.col("file_id").alias("attachment_id"), F.get(F.col("candidates"), 0).alias("currency")
-    )
-    as_attributed = allowed.select(F.col("file_id").alias("message_id"), "supplier_ord")
-    as_brands = allowed.select(F.col("file_id").alias("message_id"), F.col("file_id").alias("attachment_id"), "brand")
-    as_currency = evidence.select(F.col("attachment_id").alias("message_id"), "attachment_id", "currency")
-    terms = MA.resolve_terms(as_attributed, as_brands, as_currency, suppliers).where(~F.col("rejected"))
-    names = suppliers.select(F.col("ord").alias("supplier_ord"), F.col("supplier").alias("supplier_name"))
-    return terms.join(allowed.select(F.col("file_id").alias("attachment_id"), "brand", "supplier_ord"), "attachment_id").join(
-        F.broadcast(names), "supplier_ord"
-    ).select(
-        F.col("attachment_id").alias("file_id"), "brand", "supplier_name", "location", "currency", "decimal_format",
-        "discount_percent", "splice",
-    )
+def judge_web_files(spark: SparkSession, root: str, landed: DataFrame, seen: DataFrame | None = None) -> DataFrame:
+    """Terms, version and reason to leave out of each landed web file, by the portals' listings."""
+    entries = W.catalog_entries(read_table(spark, root, "web_listings"))
+    families = C.resolve_brand_families(entries, read_table(spark, root, "brand_rules"))
+    seen = read_table(spark, root, "seen_files") if seen is None else seen
+    return C.judge_web_files(landed, C.date_catalog(entries), families, seen, read_table(spark, root, "supplier_rules"))
 
 
 def ingest_web_price_lists(spark: SparkSession, root: str) -> DataFrame:
-    """Standard rows of every landed web file of an enabled brand (see :func:`web_files`)."""
-    lay = files._layout(spark, root)
-    kept = L.trim_blank_tail(lay["raw"], lay["headers"])
-    prices = L.clean_prices(kept, lay["prices"], lay["currencies"])
-    columns = N.field_columns(lay["matches"], lay["headers"]).join(
-        lay["prices"].select("file_id", "price_col"), "file_id"
-    )
-    admitted = materialize(web_files(spark, root, lay))
-    return N.standard_rows(kept, columns, prices, admitted, lay["brands"])
+    """Standard rows of every landed web file that is listed, was unseen and belongs to an enabled brand."""
+    landed = landed_files(spark, root, "web")
+    admitted = materialize(judge_web_files(spark, root, landed).where("reason IS NULL"))
+    wanted = landed.join(admitted.select("file_id"), "file_id", "left_semi")
+    return standard_items(files._layout(spark, root, wanted), admitted)
+
+
+def backfill_report(spark: SparkSession, root: str) -> DataFrame:
+    """Invalid names by folder, failures by file and the last value of each counter, for every backfill run."""
+    return B.backfill_report(scan_logs(read_table(spark, root, "backfill_logs")))
 
 
 def backfill_status(spark: SparkSession, root: str) -> DataFrame:
-    """State of every archive file for a backfill, and whether a resumed run should take it.
+    """The latest state of every archive file, landed or named in the runs' logs, and whether the next run should take it.
 
-    States: 'invalid_name' (the name does not parse), 'rejected' (unknown
-    supplier or brand), 'completed' (its list is already in the ledger),
-    'pending' (admitted and not loaded yet); only pending files resume.
+    A landed file is 'invalid_name' if its name does not parse, 'rejected' if
+    its supplier or brand is unknown, and 'completed' if the ledger has its
+    list. Any other file is in the state its last run left it in, and
+    'pending' before its first. Only pending files resume.
     """
     admitted = admitted_archive_files(spark, root)
-    todo = R.unloaded_lists(admitted, read_table(spark, root, "price_lists")).select("file_id", F.lit(True).alias("_todo"))
+    todo = R.unloaded_lists(admitted, read_table(spark, root, "price_lists")).select("file_id", F.lit(True).alias("todo"))
     parse_reasons = ("fewer than six name parts", "currency is not three letters", "no valid date in name")
-    state = (
-        F.when(F.col("reason").isin(*parse_reasons), F.lit("invalid_name"))
-        .when(F.col("reason").isNotNull(), F.lit("rejected"))
-        .when(F.col("_todo"), F.lit("pending"))
-        .otherwise(F.lit("completed"))
+    settled = (
+        F.when(F.col("reason").isin(*parse_reasons), "invalid_name")
+        .when(F.col("reason").isNotNull(), "rejected")
+        .when(F.col("todo").isNull(), "completed")
     )
-    return admitted.join(todo, "file_id", "left").select(
-        "file_id", "filename", "supplier", "brand", "valid_from", state.alias("state"), "reason",
-        (state == "pending").alias("resume"),
+    landed = admitted.join(todo, "file_id", "left").select("file_id", "filename", "supplier", "brand", "valid_from", settled.alias("settled"), "reason")
+    told = B.file_states(scan_logs(read_table(spark, root, "backfill_logs"))).withColumnRenamed("reason", "told_reason")
+    state = F.coalesce("settled", "state", F.lit("pending"))
+    return landed.join(told, "filename", "full").select(
+        "file_id", "filename", "supplier", "brand", "valid_from", state.alias("state"),
+        F.coalesce("reason", F.when(F.col("settled").isNull(), F.col("told_reason"))).alias("reason"), "changed_at",
+        F.coalesce("runs", F.lit(0)).alias("runs"), (state == "pending").alias("resume"),
     )
 
 
 def write_item_snapshots(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Parsed mail items and per-message summaries as JSON lines laid out by supplier, brand and date.
+    """Write parsed mail items and per-message summaries as JSON lines, and return the summaries.
 
-    Returns the per-message summary; with ``out`` it also writes
-    ``out/items`` (one item per line) and ``out/summaries``, both
-    partitioned by supplier, brand and the message's date.
+    They go to ``items`` and ``summaries`` in ``out`` (by default a new folder
+    beside the session's checkpoints), laid out by supplier, brand and the
+    message's date.
     """
-    items = ingest_mail_price_lists(spark, root)
+    out = out or f"{checkpoint_dir(spark).rstrip('/')}/item-snapshots-{uuid.uuid4().hex}"
     att = mail.explode_attachments(spark, root).select(F.col("attachment_id").alias("file_id"), "message_id")
     dates = mail.scan_messages(spark, root).select("message_id", F.to_date("ts").alias("date"))
-    placed = items.join(att, "file_id").join(dates, "message_id", "left").withColumnRenamed("supplier_name", "supplier")
+    items = ingest_mail_price_lists(spark, root).join(att, "file_id").join(dates, "message_id", "left")
+    placed = materialize(items.withColumnRenamed("supplier_name", "supplier"))
     summary = placed.groupBy("message_id", "supplier", "brand", "date").agg(
         F.count_distinct("file_id").cast("bigint").alias("files"),
         F.count(F.lit(1)).cast("bigint").alias("items"),
         F.count_if(F.col("price") > 0).cast("bigint").alias("priced_items"),
         F.min("currency").alias("currency"),
     )
-    if out is not None:
-        layout = ["supplier", "brand", "date"]
-        placed.write.mode("errorifexists").partitionBy(*layout).json(f"{out.rstrip('/')}/items")
-        summary.write.mode("errorifexists").partitionBy(*layout).json(f"{out.rstrip('/')}/summaries")
+    for name, rows in (("items", placed), ("summaries", summary)):
+        rows.write.partitionBy("supplier", "brand", "date").json(f"{out}/{name}")
     return summary

@@ -81,15 +81,16 @@ def quote_price_lookup(spark: SparkSession, root: str) -> DataFrame:
     return Q.quote_price_lookup(normalize_quote_parts(spark, root), hist.current_prices(spark, root))
 
 
-def _attribution(spark: SparkSession, root: str, layout: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
-    """Messages, attachments, supplier, brand, currency and terms of every mail attachment.
+def _attribution(spark: SparkSession, root: str, layout: dict[str, DataFrame] | None = None, exported: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Messages, attachments, supplier, brand, currency and terms of every attachment of ``exported`` mail (by default all).
 
     Per-message attribution feeds brands, currencies and terms, so it is
     checkpointed once instead of being recomputed by each of them.
     """
-    messages = materialize(scan_messages(spark, root))
+    exported = _mail(spark, root) if exported is None else exported
+    messages = materialize(M.scan_messages(exported))
     suppliers = _suppliers(spark, root)
-    attachments = explode_attachments(spark, root)
+    attachments = M.explode_attachments(exported)
     attributed = materialize(A.attribute_suppliers(messages, A.resolve_forwards(messages), suppliers))
     brands = materialize(A.attribute_brands(attachments, messages, attributed, suppliers, _brands(spark, root)))
     lay = layout if layout is not None else files._layout(spark, root)

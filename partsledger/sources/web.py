@@ -66,7 +66,7 @@ def catalog_from_html(listings: DataFrame) -> DataFrame:
     row_info = F.transform(
         rows,
         lambda r: F.named_struct(
-            F.lit("href"), F.regexp_extract(r, _HREF, 1),
+            F.lit("hrefs"), F.regexp_extract_all(r, F.lit(_HREF), 1),
             F.lit("cell"), F.get(F.regexp_extract_all(r, F.lit(r"(?is)<td\b[^>]*>(.*?)</td>"), 1), 1),
         ),
     )
@@ -76,7 +76,7 @@ def catalog_from_html(listings: DataFrame) -> DataFrame:
     )
     path = F.regexp_replace(F.col("href_raw"), r"[?#].*$", "")
     links = anchors.where(F.lower(path).rlike(r"\.(" + "|".join(LINKED_EXTENSIONS) + r")$"))
-    cell = F.get(F.filter("_rows", lambda r: r["href"] == F.col("href_raw")), 0)["cell"]
+    cell = F.get(F.filter("_rows", lambda r: F.array_contains(r["hrefs"], F.col("href_raw"))), 0)["cell"]
     text = _strip_tags(cell)
     return links.select(
         "listing_id",
