@@ -115,13 +115,16 @@ def required_fields(variants: DataFrame) -> DataFrame:
     return variants.where("required").select("field").distinct()
 
 
-def choose_header_row(raw: DataFrame, matches: DataFrame, variants: DataFrame) -> DataFrame:
-    """The first of each file's candidate rows whose matches cover every required field."""
+def header_candidates(raw: DataFrame) -> DataFrame:
+    """The rows of each file that may be its header: the first filled ones."""
     filled = raw.where((F.col("row_idx") < HEADER_SCAN_ROWS) & F.exists("cells", lambda c: c.isNotNull() & (c != "")))
     order = Window.partitionBy("file_id").orderBy("row_idx")
-    candidates = filled.select("file_id", "row_idx", F.row_number().over(order).alias("_n")).where(
-        F.col("_n") <= HEADER_CANDIDATES
-    ).drop("_n")
+    return filled.select("file_id", "row_idx", F.row_number().over(order).alias("_n")).where(F.col("_n") <= HEADER_CANDIDATES).drop("_n")
+
+
+def choose_header_row(raw: DataFrame, matches: DataFrame, variants: DataFrame) -> DataFrame:
+    """The first of each file's candidate rows whose matches cover every required field."""
+    candidates = header_candidates(raw)
     required = required_fields(variants)
     n_required = required.agg(F.count(F.lit(1))).scalar()
     covered = matches.join(F.broadcast(required), "field", "left_semi").groupBy("file_id", "row_idx").agg(
@@ -245,15 +248,16 @@ def unwrap_cell(cell: Column) -> Column:
 
 
 def strip_price_prefix(cells: DataFrame, currencies: DataFrame, text: str = "_text") -> DataFrame:
-    """Remove the longest currency prefix that starts ``text`` (case-sensitive); suffixes stay."""
-    prefixes = currencies.select(F.explode("price_prefixes").alias("_prefix")).where(F.col("_prefix") != "").distinct()
-    keys = [c for c in cells.columns]
-    hits = cells.join(F.broadcast(prefixes), F.col(text).startswith(F.col("_prefix")), "left")
-    longest = hits.groupBy(*keys).agg(F.max_by("_prefix", F.length("_prefix")).alias("_prefix"))
-    return longest.withColumn(
-        text,
-        F.when(F.col("_prefix").isNotNull(), F.expr(f"substring({text}, length(_prefix) + 1)")).otherwise(F.col(text)),
-    ).drop("_prefix")
+    """Remove the longest currency prefix that starts ``text`` (case-sensitive); suffixes stay.
+
+    All prefixes come along as one array, longest first, so each row finds its own.
+    """
+    prefixes = currencies.select(F.explode("price_prefixes").alias("p")).where("p != ''").agg(
+        F.array_sort(F.collect_set(F.struct((-F.length("p")).alias("order"), "p")))
+    )
+    longest = F.get(F.filter("_prefixes", lambda x: F.startswith(F.col(text), x["p"])), 0)["p"]
+    bare = F.substr(F.col(text), F.coalesce(F.length(longest), F.lit(0)) + 1)
+    return cells.withColumn("_prefixes", prefixes.scalar()).withColumn(text, bare).drop("_prefixes")
 
 
 def parse_price(text: Column, decimal_format: Column) -> Column:
@@ -406,7 +410,7 @@ def layout_diagnostics(raw: DataFrame, matches: DataFrame, headers: DataFrame, p
                        variants: DataFrame) -> DataFrame:
     """Why a layout was chosen or failed: unknown header cells, best row, missing fields, samples."""
     required = variants.where("required").agg(F.array_sort(F.collect_set("field"))).scalar()
-    per_row = matches.groupBy("file_id", "row_idx").agg(F.array_sort(F.collect_set("field")).alias("_fields"))
+    per_row = matches.join(header_candidates(raw), ["file_id", "row_idx"], "left_semi").groupBy("file_id", "row_idx").agg(F.array_sort(F.collect_set("field")).alias("_fields"))
     best_failed = per_row.join(headers.where(F.col("header_row").isNull()).select("file_id"), "file_id").groupBy(
         "file_id"
     ).agg(F.min(F.struct((-F.size("_fields")).alias("k"), F.col("row_idx").alias("row_idx"), F.col("_fields"))).alias("b"))

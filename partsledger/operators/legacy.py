@@ -64,14 +64,8 @@ def remove_tax(items: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def convert_rows(data: DataFrame, brands: DataFrame, currencies: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Standard rows of the files without a bad tax rate, and the files with one."""
-    # One sorted list of all prefixes, so that each cell finds its longest by itself.
-    prefixes = currencies.select(F.explode("price_prefixes").alias("p")).where("p != ''").agg(
-        F.array_sort(F.collect_set(F.struct((-F.length("p")).alias("order"), "p"))).alias("prefixes")
-    )
-    text = L.unwrap_cell(F.col("price_cell"))
-    longest = F.get(F.filter("prefixes", lambda x: F.startswith(text, x["p"])), 0)["p"]
-    bare = F.substr(text, F.coalesce(F.length(longest), F.lit(0)) + 1)
-    priced = data.withColumn("prefixes", prefixes.scalar()).withColumn("price", _cents(L.parse_price(bare, F.col("decimal_format"))["price"]))
+    bare = L.strip_price_prefix(data.withColumn("_text", L.unwrap_cell(F.col("price_cell"))), currencies)
+    priced = bare.withColumn("price", _cents(L.parse_price(F.col("_text"), F.col("decimal_format"))["price"]))
     untaxed, rejected = remove_tax(priced)
     discount = F.col("discount_percent")
     price = F.when(discount > 0, _cents(F.col("price") * (100 - discount) / 100)).otherwise(F.col("price"))

@@ -32,22 +32,12 @@ def stage_price_lines(lines: DataFrame) -> DataFrame:
     """One staged row per input row with reconciliation defaults.
 
     Empty optional strings become NULL, because the chain walk stops on NULL.
-    ``item_id`` hashes the list, the row number and a copy index, so it is
-    unique even over exact copies and stable on a rerun. The copy index comes
-    from a grouped count (partial aggregation, no sort) instead of a window.
+    A list holds each row number once, so ``item_id`` hashes the two.
     """
-    cols = [
-        LIST, "source_row_number", "supplier_name", "brand", "location", "currency",
-        PART, "description", "former_part_number", "supersession", "price",
-    ]
-    counted = lines.select(*cols).groupBy(*cols).count()
-    staged = counted.select(
-        *cols, F.explode(F.sequence(F.lit(1), F.col("count"))).alias("_copy")
-    )
-    return staged.select(
+    return lines.select(
         LIST,
         "source_row_number",
-        F.sha2(F.concat_ws("|", F.col(LIST), F.col("source_row_number").cast("string"), F.col("_copy").cast("string")), 256).alias("item_id"),
+        F.sha2(F.concat_ws("|", F.col(LIST), F.col("source_row_number").cast("string")), 256).alias("item_id"),
         "supplier_name",
         "brand",
         "location",
@@ -108,7 +98,10 @@ def duplicate_conflicts(lines: DataFrame) -> DataFrame:
         F.col("price").cast("decimal(15,4)").alias("price"),
         sup.alias("supersession"),
     )
-    grouped = lines.groupBy(LIST, PART).agg(
+    # A part whose copies differ has a lowest and a highest price or supersession; only such parts are collected.
+    differs = (F.min("price") < F.max("price")) | (F.min(sup) < F.max(sup)) | (F.min(sup.isNull()) < F.max(sup.isNull()))
+    disputed = lines.groupBy(LIST, PART).agg(differs.alias("differs")).where("differs").select(LIST, PART)
+    grouped = lines.join(disputed, [LIST, PART], "left_semi").groupBy(LIST, PART).agg(
         F.count(F.lit(1)).alias("occurrences"),
         F.countDistinct("price").alias("distinct_prices"),
         (F.countDistinct(sup) + F.max(sup.isNull().cast("int"))).alias("distinct_supersessions"),
@@ -116,9 +109,7 @@ def duplicate_conflicts(lines: DataFrame) -> DataFrame:
         F.min(sup).alias("resolved_supersession"),
         F.sort_array(F.collect_list(variant)).alias("_variants"),
     )
-    return grouped.where(
-        (F.col("occurrences") > 1) & ((F.col("distinct_prices") > 1) | (F.col("distinct_supersessions") > 1))
-    ).select(
+    return grouped.select(
         LIST,
         PART,
         F.lit("DUPLICATE_PART_NUMBER").alias("error_type"),
@@ -265,8 +256,10 @@ def reconcile_items(parts: DataFrame, walks: DataFrame) -> DataFrame:
     views; :func:`reconciled_rows` projects the published columns.
     """
     synth = _synthetic_groups(walks)
-    walk_cols = walks.select(
+    repriced = synth.select(LIST, F.col(PART).alias("terminal_part"), F.col("max_price").alias("_synthetic_price"))
+    walk_cols = walks.join(repriced, [LIST, "terminal_part"], "left").select(
         LIST,
+        "_synthetic_price",
         F.col("origin_part").alias(PART),
         F.col("terminal_part").alias("_terminal"),
         F.col("chain_length").alias("_length"),
@@ -274,10 +267,7 @@ def reconcile_items(parts: DataFrame, walks: DataFrame) -> DataFrame:
         F.col("effective_price").alias("_walk_price"),
         F.col("is_circular").alias("_circular"),
     )
-    repriced = synth.select(
-        LIST, F.col(PART).alias("_terminal"), F.col("max_price").alias("_synthetic_price")
-    )
-    joined = parts.join(walk_cols, [LIST, PART], "left").join(repriced, [LIST, "_terminal"], "left")
+    joined = parts.join(walk_cols, [LIST, PART], "left")
     sup = F.col("supersession")
     status = (
         F.when(sup.isNull(), F.lit("NO_SUPERSESSION"))

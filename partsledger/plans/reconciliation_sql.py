@@ -123,8 +123,7 @@ errors AS (
 
 STAGED_PRICE_LINES = """
 SELECT price_list_id, source_row_number,
-       sha256(concat_ws('|', price_list_id, CAST(source_row_number AS VARCHAR),
-              CAST(row_number() OVER (PARTITION BY price_list_id, source_row_number) AS VARCHAR))) AS item_id,
+       sha256(concat_ws('|', price_list_id, CAST(source_row_number AS VARCHAR))) AS item_id,
        supplier_name, brand, location, currency, part_number,
        NULLIF(description, '') AS description,
        NULLIF(former_part_number, '') AS former_part_number,

@@ -53,7 +53,7 @@ def _extension(filename: Column) -> Column:
 def route_files(files: DataFrame) -> DataFrame:
     """Reader per landed file by extension and leading bytes; unsupported types are rejected."""
     ext = _extension(F.col("filename"))
-    looks_json = F.col("content").cast("string").rlike(r"^[ \t\r\n]*+[\[{]")
+    looks_json = F.col("content").cast("string").rlike(r"^\x{FEFF}?[ \t\r\n]*+[\[{]")
     reader = (
         F.when(ext.isin(*DELIMITED_EXTENSIONS), F.lit("delimited"))
         .when(ext == "json", F.lit("json"))
@@ -174,7 +174,7 @@ def _json_rows(of_objects: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterato
 
     def rows(content: bytes | None) -> list[list]:
         try:
-            found = json.loads((content or b"").decode("utf-8"), parse_float=str, parse_int=str)
+            found = json.loads((content or b"").decode("utf-8-sig"), parse_float=str, parse_int=str)
         except (ValueError, RecursionError):
             return []
         if of_objects and isinstance(found, dict):
