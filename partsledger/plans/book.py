@@ -21,13 +21,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partsledger.operators import archive as R
 from partsledger.operators import exports as X
 from partsledger.operators import history as H
 from partsledger.operators import ledger as G
 from partsledger.operators import reconcile as N
-from partsledger.operators import validity as V
-from partsledger.plans import files, ingest, mail
+from partsledger.plans import ingest
 from partsledger.session import checkpoint_dir, materialize
 from partsledger.sources.tables import read_table
 from partsledger.sources.versions import Store
@@ -35,50 +33,6 @@ from partsledger.sources.versions import Store
 # Runs after which the states of all keys are written anew as one.
 COMPACT_AFTER = 30
 
-LINE_COLUMNS = ("brand", "supplier_name", "location", "currency", "part_number", "description", "former_part_number", "supersession", "price")
-
-
-def _archive_rows(spark: SparkSession, root: str, landed: DataFrame, lists: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows of archived files whose list is not loaded yet, and the verdict on every archived file."""
-    admitted = materialize(ingest.admitted_archive_files(spark, root, landed))
-    missing = R.unloaded_lists(admitted, lists).select("file_id", F.lit(True).alias("missing"))
-    judged = admitted.join(missing, "file_id", "left").withColumn("reason", F.coalesce("reason", F.when(F.col("missing").isNull(), "list already loaded")))
-    judged = materialize(judged)
-    names = read_table(spark, root, "supplier_rules").groupBy(F.lower(F.regexp_replace("supplier", r"\s", "")).alias("squashed")).agg(F.min_by("supplier", "ord").alias("known"))
-    loaded = R.load_price_archive(landed, judged).where("part_number IS NOT NULL")
-    loaded = loaded.join(names, F.lower(F.regexp_replace("supplier", r"\s", "")) == F.col("squashed"), "left")
-    rows = loaded.withColumn("supplier_name", F.coalesce("known", "supplier")).withColumn("former_part_number", F.lit(None).cast("string"))
-    return rows.select("file_id", F.col("line_no").alias("source_row_number"), *LINE_COLUMNS), judged
-
-
-def _new_rows(spark: SparkSession, root: str, landed: DataFrame, lists: DataFrame, seen: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Standard rows of the new files, and per file its dates, its mail and the reason it gives no rows."""
-    mailed, listed = (landed.where(F.col("channel") == c) for c in ("mail", "web"))
-    messages = read_table(spark, root, "mail_messages").join(mailed.select("message_id").distinct(), "message_id", "left_semi")
-    lay = files._layout(spark, root, landed.where(F.col("channel").isin("mail", "web")))
-    att = mail._attribution(spark, root, lay, messages)
-    by_mail = materialize(ingest.judge_mail_files(att))
-    by_web = materialize(ingest.judge_web_files(spark, root, listed, seen))
-    admitted = by_mail.select(*ingest.TERMS, "reason").unionByName(by_web.select(*ingest.TERMS, "reason")).where("reason IS NULL")
-    rows = ingest.standard_items(lay, admitted).withColumn("source_row_number", F.col("row_idx").cast("bigint"))
-    archived, by_name = _archive_rows(spark, root, landed.where(F.col("channel") == "archive"), lists)
-
-    dates = V.assign_validity(att["messages"], att["attributed"], att["suppliers"], mail.DEFAULT_VALIDITY_AS_OF).select(
-        "message_id", F.col("valid_from").alias("valid_from_date"), F.col("expiry").alias("valid_to_date")
-    )
-    sent = att["messages"].select("message_id", F.col("subject").alias("source_email_subject"), F.col("ts").alias("source_email_date"))
-    facts = [
-        by_mail.join(dates, "message_id", "left").join(sent, "message_id", "left").drop(*ingest.TERMS[1:], "message_id"),
-        by_web.select("file_id", F.to_date("version").alias("valid_from_date"), "version", "reason"),
-        by_name.select("file_id", F.col("valid_from").alias("valid_from_date"), "reason"),
-    ]
-    known = facts[0].unionByName(facts[1], allowMissingColumns=True).unionByName(facts[2], allowMissingColumns=True)
-    layout = lay["headers"].select("file_id", F.col("header_row").isNotNull().alias("has_header"))
-    no_rows = F.when(F.col("channel") == "archive", "no rows").when(F.col("has_header"), "no rows").otherwise("no header row")
-    verdicts = landed.select("file_id", "channel", "supplier_code", "filename", "landed_at").join(known, "file_id", "left").join(layout, "file_id", "left")
-    verdicts = verdicts.withColumn("reason_without_rows", F.coalesce("reason", no_rows)).drop("reason", "has_header")
-    return rows.select("file_id", "source_row_number", *LINE_COLUMNS).unionByName(archived), verdicts
-
 
 def _reconcile(store: Store, lines: DataFrame, lists: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Write reconciled rows and errors; return the rows and the counters of each list."""
@@ -126,13 +80,10 @@ def refresh(spark: SparkSession, root: str, book: str) -> Store:
         if landed.isEmpty():
             return store
 
-    rows, verdicts = _new_rows(spark, root, landed, lists, seen)
+    rows, verdicts, _ = ingest.read_new_files(spark, root, landed, lists, seen)
     lines = store.write("price_lines", rows.select(G.list_id(F.col("file_id")).alias("price_list_id"), "*"))
-    owner = [F.min(F.struct("supplier_name", "brand", "currency", "location")).alias("o")]
-    found = lines.groupBy("file_id").agg(*owner).select("file_id", F.col("o.supplier_name").alias("supplier"), "o.brand", "o.currency", "o.location")
-    judged = materialize(verdicts.join(found.withColumn("has_rows", F.lit(True)), "file_id", "left"))
-    dated = judged.where("has_rows").withColumn("valid_from_date", F.coalesce("valid_from_date", F.to_date("landed_at")))
-    registered = store.write("registered_lists", G.register_lists(dated, lists))
+    judged = ingest.judge_files(lines, verdicts)
+    registered = store.write("registered_lists", G.register_lists(judged.where("has_rows"), lists))
 
     pending, new_lines = registered, lines.drop("file_id")
     if first:
@@ -157,10 +108,7 @@ def refresh(spark: SparkSession, root: str, book: str) -> Store:
     outcome = F.when(F.col("has_rows"), G.list_id(F.col("file_id")))
     reason = F.when(F.col("has_rows").isNull(), F.col("reason_without_rows"))
     store.write("files", judged.select("file_id", "channel", "filename", "landed_at", outcome.alias("price_list_id"), reason.alias("reason")))
-    handled = judged.where("channel = 'web' AND has_rows").select(
-        "supplier_code", F.col("filename").alias("supplier_filename"), F.date_format("version", "dd/MM/yyyy HH:mm").alias("valid_from_text"),
-        G.list_id(F.col("file_id")).alias("output_id"), F.col("landed_at").alias("recorded_at"),
-    )
+    handled = ingest.seen_records(judged)
     store.write("seen_files", seen.select(handled.columns).unionByName(handled) if first else handled)
 
     cursor = judged.where("channel = 'mail'").agg(F.max("source_email_date").cast("string").alias("t")).first().t

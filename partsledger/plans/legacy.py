@@ -48,9 +48,6 @@ def convert_legacy_price_files(spark: SparkSession, root: str, out: str | None =
         F.col("file_id").alias("price_list_id"), F.struct("received_at", "file_id").alias("price_list_seq"), "supplier", "brand", "location",
         "currency", F.to_date("received_at").alias("valid_from_date"),
     )
-    items = converted.select(
-        F.col("file_id").alias("price_list_id"), F.col("row_idx").alias("source_row_number"), F.col("price").alias("effective_price"),
-        "part_number", "description", "former_part_number", "supersession",
-    )
-    X.write_exports(X.export_rows(items, lists, X.export_manifest(items, lists, read_table(spark, root, "brand_rules"))), f"{out}/exports")
+    rows = converted.withColumnsRenamed({"file_id": "price_list_id", "row_idx": "source_row_number"})
+    X.write_price_files(rows, lists, read_table(spark, root, "brand_rules"), f"{out}/exports")
     return converted

@@ -30,6 +30,8 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from partsledger.session import materialize
+
 # The decoders below run in Python workers; shipping this module by value lets
 # them run on executors where the package is not installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -50,17 +52,21 @@ def _extension(filename: Column) -> Column:
     return F.when(filename.contains("."), F.lower(F.substring_index(filename, ".", -1))).otherwise(F.lit(""))
 
 
-def route_files(files: DataFrame) -> DataFrame:
-    """Reader per landed file by extension and leading bytes; unsupported types are rejected."""
+def _reader() -> Column:
     ext = _extension(F.col("filename"))
     looks_json = F.col("content").cast("string").rlike(r"^\x{FEFF}?[ \t\r\n]*+[\[{]")
-    reader = (
+    return (
         F.when(ext.isin(*DELIMITED_EXTENSIONS), F.lit("delimited"))
         .when(ext == "json", F.lit("json"))
         .when(ext.isin(*WORKBOOK_EXTENSIONS) & looks_json, F.lit("json"))
         .when(ext == "xlsx", F.lit("workbook"))
         .otherwise(F.lit("rejected"))
     )
+
+
+def route_files(files: DataFrame) -> DataFrame:
+    """Reader per landed file by extension and leading bytes; unsupported types are rejected."""
+    ext, reader = _extension(F.col("filename")), _reader()
     return files.select(
         "file_id",
         "filename",
@@ -79,9 +85,8 @@ def _routed(files: DataFrame, reader: str) -> DataFrame:
     row group, and the explicit count keeps adaptive execution from merging
     the partitions back because the table is small in rows.
     """
-    routes = route_files(files).where(F.col("reader") == reader).select("file_id")
     parallelism = max(files.sparkSession.sparkContext.defaultParallelism, 1)
-    return files.join(routes, "file_id", "left_semi").select("file_id", "content").repartition(parallelism, "file_id")
+    return files.where(_reader() == reader).select("file_id", "content").repartition(parallelism, "file_id")
 
 
 # ---------------------------------------------------------------------------
@@ -297,10 +302,13 @@ def _column_index(ref: Column) -> Column:
 
 
 def scan_workbooks(files: DataFrame) -> DataFrame:
-    """Cached cell values and number formats of the first sheet of every workbook."""
+    """Cached cell values and number formats of the first sheet of every workbook.
+
+    Packages are unzipped once; strings, formats and rows are read from the result.
+    """
     spark = files.sparkSession
-    parts = _routed(files, "workbook").mapInArrow(
-        _unzip_workbooks, "file_id string, sheet string, strings string, styles string"
+    parts = materialize(
+        _routed(files, "workbook").mapInArrow(_unzip_workbooks, "file_id string, sheet string, strings string, styles string")
     )
     shared = parts.select(
         "file_id",

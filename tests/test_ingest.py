@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from partsledger.operators import catalog as C
@@ -79,6 +80,24 @@ def test_links_of_one_row_share_its_time(spark):
     assert {(r.supplier_filename, r.modified_text) for r in catalog_from_html(pages).collect()} == {("a.csv", "01/02/2025 10:00"), ("b.csv", "01/02/2025 10:00")}
 
 
+@pytest.mark.parametrize("job,channel", [(ingest.ingest_mail_price_lists, "mail"), (ingest.load_price_archive, "archive")])
+def test_jobs_store_their_files(spark, sf_mid, tmp_path, job, channel):
+    rows = job(spark, sf_mid, f"{tmp_path}/out")
+    lists = spark.read.parquet(f"{tmp_path}/out/price_lists").collect()
+    refused = spark.read.parquet(f"{tmp_path}/out/quarantine").collect()
+    landed = spark.read.parquet(f"{sf_mid}/landed_files.parquet").where(F.col("channel") == channel).select("file_id").collect()
+    assert sorted(r.file_id for r in lists + refused) == sorted(r.file_id for r in landed) and all(r.reason for r in refused)
+    highest = spark.read.parquet(f"{sf_mid}/price_lists.parquet").agg(F.max("price_list_seq")).first()[0]
+    assert sorted(r.price_list_seq for r in lists) == list(range(highest + 1, highest + 1 + len(lists))) and {r.status for r in lists} <= {"PENDING"}
+    new = rows.where(F.col("file_id").isin([r.file_id for r in lists])).where("part_number IS NOT NULL")
+    if lists:
+        exported = spark.read.option("header", True).csv(f"{tmp_path}/out/exports")
+        assert exported.count() == new.count() > 0 and exported.select("price_list_id").distinct().count() == len(lists)
+    if channel == "mail":
+        assert spark.read.json(f"{tmp_path}/out/items").count() == rows.count()
+        assert spark.read.parquet(f"{tmp_path}/out/price_errors").where("error IS NULL").count() == 0
+
+
 def test_snapshots_hold_every_item(spark, sf_mid, tmp_path):
     summaries = ingest.write_item_snapshots(spark, sf_mid, f"{tmp_path}/out")
     items = spark.read.json(f"{tmp_path}/out/items")
