@@ -24,8 +24,7 @@ from pyspark.sql import functions as F
 from partsledger.operators import exports as X
 from partsledger.operators import history as H
 from partsledger.operators import ledger as G
-from partsledger.operators import reconcile as N
-from partsledger.plans import ingest
+from partsledger.plans import ingest, reconciliation
 from partsledger.session import checkpoint_dir, materialize
 from partsledger.sources.tables import read_table
 from partsledger.sources.versions import Store
@@ -34,17 +33,6 @@ from partsledger.sources.versions import Store
 COMPACT_AFTER = 30
 
 
-def _reconcile(store: Store, lines: DataFrame, lists: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Write reconciled rows and errors; return the rows and the counters of each list."""
-    parts = N.materialize_parts(N.deduplicate_parts(lines))
-    walks = N.resolve_chains(parts)
-    items = store.write("items", N.reconcile_items(parts, walks))
-    columns = ["price_list_id", "error_type", "part_number"]
-    errors = N.duplicate_conflicts(lines).select(*columns).unionByName(N.cycle_errors(walks).select(*columns)).unionByName(N.synthetic_conflicts(walks).select(*columns))
-    store.write("errors", errors)
-    return items, N.list_statistics(items, parts, lists).drop("supplier", "brand")
-
-
 def _merge(store: Store, items: DataFrame, lists: DataFrame) -> bool:
     """Fold the lists' rows onto the stored states; write new states and finished versions. True if all states were written."""
     prior, whole = None, False
@@ -90,7 +78,7 @@ def refresh(spark: SparkSession, root: str, book: str) -> Store:
         base = lists.withColumn("status", F.lit("PENDING"))
         pending = base.unionByName(registered, allowMissingColumns=True)
         new_lines = read_table(spark, root, "price_lines").select(new_lines.columns).unionByName(new_lines)
-    items, counters = _reconcile(store, new_lines, pending)
+    items, counters = reconciliation.store_reconciled(new_lines, pending, store.write)
     whole = _merge(store, items, pending)
 
     brands = read_table(spark, root, "brand_rules")

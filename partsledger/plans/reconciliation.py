@@ -1,12 +1,14 @@
 """Reconciliation queries over a folder of warehouse tables.
 
 Each function takes a session and the folder holding the tables, and returns a
-lazy DataFrame; nothing runs until the caller acts on it.
+DataFrame. Steps that later ones read several times run when it is called.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,8 +64,37 @@ def synthetic_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return R.synthetic_conflicts(R.resolve_chains(_parts(spark, root)))
 
 
-def reconcile_price_lists(spark: SparkSession, root: str) -> DataFrame:
-    return R.reconciled_rows(reconciled_items(spark, root))
+def store_reconciled(lines: DataFrame, lists: DataFrame, write: Callable[[str, DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """Reconcile ``lines`` and store ``items`` and ``errors``; return the items as stored and the counters of each list.
+
+    ``write`` takes a table's name and rows, and returns them read back.
+    """
+    parts = R.materialize_parts(R.deduplicate_parts(lines))
+    walks = R.resolve_chains(parts)
+    items = write("items", R.reconcile_items(parts, walks))
+    columns = ["price_list_id", "error_type", "part_number"]
+    errors = [R.duplicate_conflicts(lines), R.cycle_errors(walks), R.synthetic_conflicts(walks)]
+    write("errors", reduce(DataFrame.unionByName, [e.select(*columns) for e in errors]))
+    return items, R.list_statistics(items, parts, lists).drop("supplier", "brand")
+
+
+def reconcile_price_lists(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Reconciled rows of every list.
+
+    Writes to ``out`` (by default a new folder beside the session's
+    checkpoints): ``items``, ``errors``, and ``price_lists``, the ledger with
+    each list's counters and its status COMPLETED.
+    """
+    out = out or f"{checkpoint_dir(spark).rstrip('/')}/reconciled-{uuid.uuid4().hex}"
+
+    def write(table: str, rows: DataFrame) -> DataFrame:
+        rows.write.parquet(f"{out}/{table}")
+        return spark.read.schema(rows.schema).parquet(f"{out}/{table}")
+
+    lists = _lists(spark, root)
+    items, counters = store_reconciled(_lines(spark, root), lists, write)
+    write("price_lists", lists.join(counters, "price_list_id", "left").withColumnRenamed("reconciliation_status", "status"))
+    return R.reconciled_rows(items)
 
 
 def list_statistics(spark: SparkSession, root: str) -> DataFrame:

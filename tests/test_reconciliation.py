@@ -60,3 +60,13 @@ def test_exports_round_trip(spark, sf_small):
     )
     got = sorted(((r["Part Number"], r["Price"]) for r in back.select("Part Number", "Price").collect()), key=repr)
     assert got == want
+
+
+def test_reconciliation_stores_errors_and_completes_lists(spark, sf_small, tmp_path):
+    rows = recon.reconcile_price_lists(spark, sf_small, f"{tmp_path}/out")
+    columns = ["price_list_id", "error_type", "part_number"]
+    errors = spark.read.parquet(f"{tmp_path}/out/errors").select(*columns).collect()
+    assert sorted(errors) == sorted(recon.processing_errors_summary(spark, sf_small).select(*columns).collect())
+    ledger = {r.price_list_id: r for r in spark.read.parquet(f"{tmp_path}/out/price_lists").collect()}
+    counted = {r.price_list_id: r["count"] for r in rows.groupBy("price_list_id").count().collect()}
+    assert {k: r.total_items for k, r in ledger.items() if r.status == "COMPLETED"} == {k: n for k, n in counted.items() if k in ledger}
