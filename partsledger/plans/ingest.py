@@ -18,7 +18,7 @@ from partsledger.operators import standardize as N
 from partsledger.operators import validity as V
 from partsledger.plans import files as files
 from partsledger.plans import mail as mail
-from partsledger.session import checkpoint_dir, materialize
+from partsledger.session import checkpoint_dir, materialize, run_together
 from partsledger.sources import web as W
 from partsledger.sources.logs import scan_logs
 from partsledger.sources.tables import read_table
@@ -147,9 +147,13 @@ def _store_files(spark: SparkSession, root: str, out: str, rows: DataFrame, verd
     judged = judge_files(rows, verdicts)
     lists = read_table(spark, root, "price_lists")
     registered = materialize(G.register_lists(judged.where("has_rows"), lists))
-    registered.write.parquet(f"{out}/price_lists")
-    judged.where("has_rows IS NULL").select("file_id", "channel", "filename", F.col("reason_without_rows").alias("reason")).write.parquet(f"{out}/quarantine")
-    X.write_price_files(rows.withColumn("price_list_id", G.list_id(F.col("file_id"))), registered, read_table(spark, root, "brand_rules"), f"{out}/exports")
+    refused = judged.where("has_rows IS NULL").select("file_id", "channel", "filename", F.col("reason_without_rows").alias("reason"))
+    lines = rows.withColumn("price_list_id", G.list_id(F.col("file_id")))
+    run_together(
+        lambda: registered.write.parquet(f"{out}/price_lists"),
+        lambda: refused.write.parquet(f"{out}/quarantine"),
+        lambda: X.write_price_files(lines, registered, read_table(spark, root, "brand_rules"), f"{out}/exports"),
+    )
 
 
 def _folder(spark: SparkSession, out: str | None, name: str) -> str:
@@ -173,13 +177,15 @@ def ingest_mail_price_lists(spark: SparkSession, root: str, out: str | None = No
     landed = landed_files(spark, root, "mail")
     rows, verdicts, lay = read_new_files(spark, root, landed, read_table(spark, root, "price_lists"), read_table(spark, root, "seen_files"), ("mail",))
     rows = materialize(rows)
-    _store_files(spark, root, out, rows, verdicts)
     kept = L.trim_blank_tail(lay["raw"], lay["headers"])
-    L.parse_quality(lay["raw"], lay["headers"], lay["matches"]).write.parquet(f"{out}/quality")
-    L.reject_report(kept, lay["matches"], lay["headers"], lay["prices"]).write.parquet(f"{out}/rejects")
-    L.clean_prices(kept, lay["prices"], lay["currencies"]).where("error IS NOT NULL").write.parquet(f"{out}/price_errors")
     dated = _as_items(rows).join(verdicts.select("file_id", F.to_date("source_email_date").alias("date")), "file_id")
-    dated.withColumnRenamed("supplier_name", "supplier").write.partitionBy("supplier", "brand", "date").json(f"{out}/items")
+    run_together(
+        lambda: _store_files(spark, root, out, rows, verdicts),
+        lambda: L.parse_quality(lay["raw"], lay["headers"], lay["matches"]).write.parquet(f"{out}/quality"),
+        lambda: L.reject_report(kept, lay["matches"], lay["headers"], lay["prices"]).write.parquet(f"{out}/rejects"),
+        lambda: L.clean_prices(kept, lay["prices"], lay["currencies"]).where("error IS NOT NULL").write.parquet(f"{out}/price_errors"),
+        lambda: dated.withColumnRenamed("supplier_name", "supplier").write.partitionBy("supplier", "brand", "date").json(f"{out}/items"),
+    )
     return _as_items(rows)
 
 

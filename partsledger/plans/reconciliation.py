@@ -17,7 +17,7 @@ from partsledger.functions.grouping import collect_top_k
 from partsledger.operators import compare as C
 from partsledger.operators import exports as X
 from partsledger.operators import reconcile as R
-from partsledger.session import checkpoint_dir, materialize
+from partsledger.session import checkpoint_dir, materialize, run_together
 from partsledger.sources.tables import read_table, table_path
 
 
@@ -71,10 +71,14 @@ def store_reconciled(lines: DataFrame, lists: DataFrame, write: Callable[[str, D
     """
     parts = R.materialize_parts(R.deduplicate_parts(lines))
     walks = R.resolve_chains(parts)
-    items = write("items", R.reconcile_items(parts, walks))
     columns = ["price_list_id", "error_type", "part_number"]
-    errors = [R.duplicate_conflicts(lines), R.cycle_errors(walks), R.synthetic_conflicts(walks)]
-    write("errors", reduce(DataFrame.unionByName, [e.select(*columns) for e in errors]))
+    errors = [e.select(*columns) for e in (R.duplicate_conflicts(lines), R.cycle_errors(walks), R.synthetic_conflicts(walks))]
+    stored = {}
+    run_together(
+        lambda: stored.update(items=write("items", R.reconcile_items(parts, walks))),
+        lambda: write("errors", reduce(DataFrame.unionByName, errors)),
+    )
+    items = stored["items"]
     return items, R.list_statistics(items, parts, lists).drop("supplier", "brand")
 
 

@@ -7,6 +7,9 @@ from ``spark-submit`` and keeps its own settings.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC time, adaptive execution with skew-join
@@ -59,3 +62,13 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def run_together(*steps: Callable[[], object]) -> None:
+    """Run steps that do not need each other, such as writing several reports, at the same time.
+
+    Small jobs then share the cluster instead of waiting for one another.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        for step in [pool.submit(s) for s in steps]:
+            step.result()
