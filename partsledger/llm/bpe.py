@@ -33,8 +33,9 @@ from partsledger.llm.store import stored
 LEAF = 1 << 16
 # Tokens on each side of a join that are encoded again at first.
 WINDOW = 16
-# Units remembered by a task.
-REMEMBERED = 400_000
+# Units remembered by a task, and their characters.
+REMEMBERED = 200_000
+REMEMBERED_CHARACTERS = 8_000_000
 UNIT = re.compile(r"(?:\s*+\S++)+?(?:(?=[ \n])|\s*+\Z)|\s+\Z")
 
 
@@ -54,6 +55,7 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.seen: dict[str, bytes] = {}
+        self.characters = 0
 
     def plain(self, texts: list[str]) -> list[bytes]:
         encode = self.tokenizer.encode
@@ -62,8 +64,10 @@ class Encoder:
     def text(self, text: str) -> bytes:
         units = UNIT.findall(text)
         new = list(set(units).difference(self.seen))
-        if len(self.seen) + len(new) > REMEMBERED:
+        self.characters += sum(map(len, new))
+        if len(self.seen) + len(new) > REMEMBERED or self.characters > REMEMBERED_CHARACTERS:
             self.seen, new = {}, list(set(units))
+            self.characters = sum(map(len, new))
         self.seen.update(zip(new, self.plain(new), strict=True))
         return b"".join(map(self.seen.__getitem__, units))
 

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from partsledger.llm.store import stored
+from partsledger.llm.store import discard, stored
 from partsledger.llm.text import SPACE, let, lines_with_words, words
 
 SYMBOLS = "[#*$%&|<>]"
@@ -135,7 +135,9 @@ def removed_lines(docs: DataFrame) -> DataFrame:
         .groupBy("l._host", "l._content")
         .agg(F.collect_set("l._line").alias("_removed"), F.sum("l.words").alias("_removed_words"))
     )
-    return stored(over)
+    removed = stored(over)
+    discard(lines, frequent)
+    return removed
 
 
 def judge_documents(docs: DataFrame) -> DataFrame:
@@ -155,7 +157,7 @@ def judge_documents(docs: DataFrame) -> DataFrame:
         F.filter(F.split("text", "\n"), lambda line: ~F.array_contains(F.col("r._removed"), F.xxhash64(_normalised(line)))),
         "\n",
     )
-    names = [F.col(f"d.{c}") for c in keyed.columns if c != "_content"]
+    names = [F.col(f"d.`{c}`") for c in keyed.columns if c != "_content"]
     return joined.select(
         *names,
         F.coalesce(F.size("r._removed"), F.lit(0)).cast("long").alias("n_removed_lines"),

@@ -31,3 +31,27 @@ def test_copies_and_rare_lines_stay(spark):
 
 def test_empty_table(spark):
     assert drop_boilerplate_lines(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def dropped(spark, lines: list[str]) -> int:
+    rows = [(i, f"{prose(i)}\n{line}", 0, "") for i, line in enumerate(lines)]
+    return sum(r.n_dropped_lines for r in drop_boilerplate_lines(spark.createDataFrame(rows, SCHEMA)).collect())
+
+
+def test_a_line_fares_alike_in_small_and_large_tables(spark):
+    names, towns = ["Anna", "Bert", "Cora", "Dirk", "Edda", "Finn", "Gwen"], ["Berlin", "Oslo", "Riga", "Turin", "Zagreb"]
+    for n in (60, 600):
+        assert dropped(spark, [f"Posted by user {names[i % 7]} from {towns[i % 5]} in the main section" for i in range(n)]) == n - 1
+    # Several boilerplate lines of one leaf, none of them in a large share of its documents.
+    assert dropped(spark, [f"All rights reserved {'abcdef'[i % 6] * 3} {'uvwxyz'[i % 6] * 4} {'ghijkl'[i % 6] * 5}" for i in range(150)]) == 144
+
+
+def test_lines_of_code_stay(spark):
+    code = "import os\nfrom os import path\nif ready:\n    return the usual result\nelse:\n}\ntotal = total plus one\nreturn result"
+    rows = [(i, f"{prose(i)}\n{code}", 0, "") for i in range(2 * LEAST_DOCUMENTS)]
+    assert all(r.n_dropped_lines == 0 for r in drop_boilerplate_lines(spark.createDataFrame(rows, SCHEMA)).collect())
+
+
+def test_very_long_lines(spark):
+    long = " ".join(["word", "and", "more"] * 10_000)
+    assert dropped(spark, [long] * (LEAST_DOCUMENTS + 1)) == LEAST_DOCUMENTS
