@@ -28,6 +28,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +37,7 @@ from pyspark.sql import functions as F
 
 from partsledger.llm.components import connected_components
 from partsledger.llm.shingles import mixed, shingle_sets, text_chunks
-from partsledger.llm.store import stored
+from partsledger.llm.store import discard, stored
 
 TREES = 16
 # Signature values that open a region, and those by which a crowded one is split further.
@@ -191,18 +192,26 @@ def _confirmed(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
     return run
 
 
-def candidate_pairs(entries: DataFrame, percent: int, partners: int) -> DataFrame:
-    """Pairs ``a < b`` of classes in different components that neighbour each other in some tree."""
+def _without(pairs: DataFrame, tried: list[DataFrame]) -> DataFrame:
+    """``pairs`` but for those in the tables ``tried``, stored."""
+    return stored(pairs.join(reduce(DataFrame.union, tried), ["a", "b"], "left_anti") if tried else pairs)
+
+
+def candidate_pairs(entries: DataFrame, percent: int, partners: int, tried: list[DataFrame]) -> DataFrame:
+    """Pairs ``a < b`` of classes in different components that neighbour each other in some tree and are not in ``tried``."""
     tasks = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spread = entries.repartitionByRange(tasks, "tree", "deeper", "id").sortWithinPartitions("tree", "deeper", "id")
     found = stored(spread.mapInArrow(_candidates(percent, partners, at_cuts=True), FOUND))
     at_cuts = found.where("partner IS NULL").select(entries.columns).repartition("tree").sortWithinPartitions("tree", "deeper", "id")
     again = at_cuts.mapInArrow(_candidates(percent, partners, at_cuts=False), FOUND)
-    return found.union(again).where("id != partner").select(F.least("id", "partner").alias("a"), F.greatest("id", "partner").alias("b")).distinct()
+    both = found.union(again).where("id != partner")
+    pairs = _without(both.select(F.least("id", "partner").alias("a"), F.greatest("id", "partner").alias("b")).distinct(), tried)
+    discard(found)
+    return pairs
 
 
-def pairs_still_apart(entries: DataFrame, percent: int) -> DataFrame:
-    """All pairs ``a < b`` of classes in different components that share a region and are alike enough by sketch and size."""
+def pairs_still_apart(entries: DataFrame, percent: int, tried: list[DataFrame]) -> DataFrame:
+    """All pairs ``a < b``, not in ``tried``, of classes in different components that share a region and are alike enough by sketch and size."""
     groups = entries.groupBy("tree", "component").count().groupBy("tree")
     regions = groups.agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.sum("count").alias("members"), F.count("*").alias("groups"))
     blocks = F.ceil(F.col("members") / BLOCK).cast("int")
@@ -218,7 +227,9 @@ def pairs_still_apart(entries: DataFrame, percent: int) -> DataFrame:
         & (unlike <= FAR_BITS)
         & (100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n"))
     )
-    return asking.join(asked, alike).select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
+    pairs = _without(asking.join(asked, alike).select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct(), tried)
+    discard(apart)
+    return pairs
 
 
 def confirm_pairs(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -229,13 +240,15 @@ def confirm_pairs(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -
     both = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("left")), "a").join(
         sets.select(F.col("id").alias("b"), F.col("shingles").alias("right")), "b"
     )
-    return both.mapInArrow(_confirmed(percent), "a long, b long")
+    found = stored(both.mapInArrow(_confirmed(percent), "a long, b long"))
+    discard(involved, sets)
+    return found
 
 
 def class_components(docs: DataFrame, classes: DataFrame, links: DataFrame, width: int, percent: int) -> DataFrame:
     """``id`` and ``component`` of the classes that ``links(a, b)`` or their similarity joins to others."""
     entries = stored(classes.where("n_shingles > 0").mapInArrow(_entries, ENTRIES))
-    components, partners, tried = connected_components(links), PARTNERS, None
+    components, partners, tried, links_found = connected_components(links), PARTNERS, [], []
 
     def joined(found: DataFrame) -> DataFrame:
         # Every known member's link to its component stands for all earlier links.
@@ -243,16 +256,17 @@ def class_components(docs: DataFrame, classes: DataFrame, links: DataFrame, widt
 
     while True:
         turn = entries.join(components, "id", "left").select(*entries.columns, F.coalesce("component", "id").alias("component"))
-        pairs = candidate_pairs(turn, percent, partners)
-        pairs = stored(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"))
-        found = stored(confirm_pairs(docs, pairs, width, percent))
-        tried = pairs if tried is None else tried.union(pairs)
-        if found.isEmpty():
+        tried.append(candidate_pairs(turn, percent, partners, tried))
+        links_found.append(confirm_pairs(docs, tried[-1], width, percent))
+        if links_found[-1].isEmpty():
             break
-        components, partners = joined(found), 2 * partners
-    rest = stored(pairs_still_apart(turn, percent).join(tried, ["a", "b"], "left_anti"))
-    found = stored(confirm_pairs(docs, rest, width, percent))
-    return components if found.isEmpty() else joined(found)
+        components, partners = joined(links_found[-1]), 2 * partners
+    tried.append(pairs_still_apart(turn, percent, tried))
+    links_found.append(confirm_pairs(docs, tried[-1], width, percent))
+    if not links_found[-1].isEmpty():
+        components = joined(links_found[-1])
+    discard(entries, *tried, *links_found)
+    return components
 
 
 def group_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -263,20 +277,21 @@ def group_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     doc_id, and only that document is kept.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-    summaries = stored(texts.mapInArrow(_summaries(width), "doc_id long, n_shingles long, digest binary, signature binary"))
+    signed = stored(texts.mapInArrow(_summaries(width), "doc_id long, n_shingles long, digest binary, signature binary"))
     classes = (
-        summaries.where("doc_id IS NOT NULL AND n_shingles > 0")
+        signed.where("doc_id IS NOT NULL AND n_shingles > 0")
         .groupBy("digest")
         .agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature"))
     )
-    classes = stored(classes)
+    classes, summaries = stored(classes), stored(signed.select("doc_id", "n_shingles", "digest"))
+    discard(signed)
     # A document in several rows may be in several classes; they belong together.
     repeated = summaries.join(classes.select("digest", "id"), "digest").where("doc_id != id").groupBy("doc_id").agg(
         F.min("id").alias("a"), F.max("id").alias("b")
     )
     components = class_components(docs, classes, stored(repeated.where("a < b").select("a", "b")), width, percent).alias("c")
     named = (
-        summaries.select("doc_id", "n_shingles", "digest").alias("s")
+        summaries.alias("s")
         .join(classes.select("digest", "id").alias("k"), (F.col("s.digest") == F.col("k.digest")) & (F.col("s.n_shingles") > 0) & F.col("s.doc_id").isNotNull(), "left")
         .join(components, F.col("k.id") == F.col("c.id"), "left")
         .select("s.doc_id", "s.n_shingles", F.coalesce("c.component", "k.id", "s.doc_id").alias("component_id"))
