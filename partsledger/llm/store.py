@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from partsledger.session import checkpoint_dir
 
@@ -34,3 +34,10 @@ def discard(*tables: DataFrame) -> None:
         context = table.sparkSession.sparkContext
         path = context._jvm.org.apache.hadoop.fs.Path(_folders.pop(table))
         path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+    if tables:
+        release_shuffles(tables[0].sparkSession)
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Have Spark delete the shuffle files of finished jobs now. It does so once their plans are garbage collected."""
+    spark.sparkContext._jvm.System.gc()
