@@ -5,10 +5,12 @@ from __future__ import annotations
 import uuid
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from partsledger.session import checkpoint_dir
 
+# Has Spark delete an execution's shuffle files at its end instead of at some later garbage collection.
+CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Folders of the tables written by this process.
 _folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
@@ -22,7 +24,12 @@ def stored(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/tables/{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    before = spark.conf.get(CLEAN_SHUFFLES)
+    spark.conf.set(CLEAN_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(CLEAN_SHUFFLES, before)
     table = spark.read.schema(df.schema).parquet(path)
     _folders[table] = path
     return table
@@ -34,10 +41,3 @@ def discard(*tables: DataFrame) -> None:
         context = table.sparkSession.sparkContext
         path = context._jvm.org.apache.hadoop.fs.Path(_folders.pop(table))
         path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
-    if tables:
-        release_shuffles(tables[0].sparkSession)
-
-
-def release_shuffles(spark: SparkSession) -> None:
-    """Have Spark delete the shuffle files of finished jobs now. It does so once their plans are garbage collected."""
-    spark.sparkContext._jvm.System.gc()
