@@ -9,6 +9,7 @@ import zipfile
 from decimal import Decimal
 
 import duckdb
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -182,3 +183,14 @@ def test_damaged_files_do_not_stop_others(spark):
     files = _landed(spark, {"whole.xlsx": whole, "damaged.xlsx": damaged, "stray.csv": stray, "good.csv": b"part,price\nA1,5\n"})
     assert [r.file_id for r in S.scan_workbooks(files).collect()] == ["whole.xlsx"]
     assert {r.file_id for r in S.scan_delimited(files).collect()} == {"stray.csv", "good.csv"}
+
+
+def _files(contents: list[bytes]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pydict({"file_id": [f"f{i}" for i in range(len(contents))], "content": contents})
+
+
+def test_delimited_rows_of_many_files_come_in_bounded_batches():
+    batches = list(S._delimited_records(iter([_files([b"part;price\n" + b"a;1\n" * 999] * 9)])))
+    assert max(b.num_rows for b in batches) <= S.CHUNK_ROWS
+    rows = [r for b in batches for r in b.to_pylist()]
+    assert len(rows) == 9_000 and rows[-1] == {"file_id": "f8", "row_idx": 999, "cells": ["a", "1"], "delimiter": ";"}
