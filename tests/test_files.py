@@ -194,3 +194,11 @@ def test_delimited_rows_of_many_files_come_in_bounded_batches():
     assert max(b.num_rows for b in batches) <= S.CHUNK_ROWS
     rows = [r for b in batches for r in b.to_pylist()]
     assert len(rows) == 9_000 and rows[-1] == {"file_id": "f8", "row_idx": 999, "cells": ["a", "1"], "delimiter": ";"}
+
+
+def test_workbooks_are_unzipped_in_bounded_batches():
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as package:
+        package.writestr("xl/worksheets/sheet1.xml", " " * S.CHUNK_CHARACTERS)
+    batches = list(S._unzip_workbooks(iter([_files([packed.getvalue(), b"damaged", packed.getvalue()])])))
+    assert [b.column("file_id").to_pylist() for b in batches] == [["f0"], ["f2"]]
