@@ -202,3 +202,9 @@ def test_workbooks_are_unzipped_in_bounded_batches():
         package.writestr("xl/worksheets/sheet1.xml", " " * S.CHUNK_CHARACTERS)
     batches = list(S._unzip_workbooks(iter([_files([packed.getvalue(), b"damaged", packed.getvalue()])])))
     assert [b.column("file_id").to_pylist() for b in batches] == [["f0"], ["f2"]]
+
+
+def test_json_rows_of_a_long_file_come_in_bounded_batches():
+    content = ("[" + ",".join(['["a", 1]'] * 5_000) + "]").encode()
+    batches = list(S._json_rows(of_objects=False)(iter([_files([content, b"[]"])])))
+    assert max(b.num_rows for b in batches) <= S.CHUNK_ROWS and sum(b.num_rows for b in batches) == 5_000
