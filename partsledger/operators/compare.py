@@ -40,15 +40,12 @@ def list_changes(items: DataFrame, lists: DataFrame) -> DataFrame:
     price = F.when(F.col("effective_price") != 0, F.col("effective_price"))
     own = items.where(~F.col("is_synthetic")).select(F.col("price_list_id").alias("item_list"), "part_number", price.alias("price"))
     pairs = previous_lists(lists)
-    none = F.lit(None).cast("decimal(15,4)")
-    new = own.join(pairs, F.col("item_list") == F.col("price_list_id")).select(
-        *pairs.columns, "part_number", F.lit(1).alias("side"), none.alias("old_price"), F.col("price").alias("new_price")
-    )
-    old = own.join(pairs, F.col("item_list") == F.col("previous_price_list_id")).select(
-        *pairs.columns, "part_number", F.lit(2).alias("side"), F.col("price").alias("old_price"), none.alias("new_price")
-    )
-    both = new.unionByName(old).groupBy(*pairs.columns, "part_number").agg(
-        F.sum("side").alias("sides"), F.max("old_price").alias("old_price"), F.max("new_price").alias("new_price")
+    # A list's items are the new side of its own comparison and the old side of the next lists', all in one pass.
+    sides = F.array(*[F.struct(F.col(c).alias("item_list"), F.lit(n).alias("side")) for n, c in ((1, "price_list_id"), (2, "previous_price_list_id"))])
+    both = own.join(pairs.select("*", F.inline(sides)), "item_list").groupBy(*pairs.columns, "part_number").agg(
+        F.sum("side").alias("sides"),
+        F.max(F.when(F.col("side") == 2, F.col("price"))).alias("old_price"),
+        F.max(F.when(F.col("side") == 1, F.col("price"))).alias("new_price"),
     )
     change = (
         F.when(F.col("sides") == 1, "NEW").when(F.col("sides") == 2, "DROPPED")

@@ -27,6 +27,12 @@ def test_changes_between_lists(spark):
     assert {r.change for r in got if r.price_list_id == "l2"} == {"DROPPED"}
 
 
+def test_items_are_read_once_for_both_sides(spark):
+    items = spark.range(3).selectExpr("'l0' AS price_list_id", "string(id) AS part_number", "CAST(id AS decimal(15,4)) AS effective_price", "false AS is_synthetic")
+    plan = compare.list_changes(items, lists(spark, 1, 2))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Range (0, 3") == 1
+
+
 def test_replacements_followed_to_the_end(spark):
     chain = [("l0", f"p{i}", f"p{i + 1}") for i in range(37)]
     rows = [*chain, ("l0", "a", "b"), ("l1", "b", "a"), ("l1", "into", "a"), ("l0", "x", "old"), ("l1", "x", "p30"), ("l2", "x", None), ("l0", "self", "self"), ("none", "q", "r")]

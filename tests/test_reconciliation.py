@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import pytest
 
+from partsledger.operators import reconcile
 from partsledger.plans import reconciliation as recon
 from partsledger.plans import reconciliation_sql as sql
+from partsledger.plans import streams
+from partsledger.sources.tables import read_table
 from tests.conftest import assert_same_rows
 
 CASES = [
@@ -70,3 +73,26 @@ def test_reconciliation_stores_errors_and_completes_lists(spark, sf_small, tmp_p
     ledger = {r.price_list_id: r for r in spark.read.parquet(f"{tmp_path}/out/price_lists").collect()}
     counted = {r.price_list_id: r["count"] for r in rows.groupBy("price_list_id").count().collect()}
     assert {k: r.total_items for k, r in ledger.items() if r.status == "COMPLETED"} == {k: n for k, n in counted.items() if k in ledger}
+
+
+def test_lines_are_dealt_by_part_before_they_are_sorted(spark, sf_small):
+    for query in (reconcile.deduplicate_parts, reconcile.duplicate_conflicts):
+        plan = query(read_table(spark, sf_small, "price_lines"))._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange hashpartitioning" in plan
+        assert "Aggregate" not in plan[plan.rindex("Exchange hashpartitioning"):]
+
+
+def test_chain_steps_look_only_among_named_replacements(spark, monkeypatch):
+    rows = [("l", f"p{i}", f"p{i + 1}" if i < 3 else None, 1) for i in range(50)]
+    parts = spark.createDataFrame(rows, "price_list_id string, part_number string, supersession string, original_price int")
+    looked_up, checkpoint = [], type(parts).checkpoint
+
+    def recorded(df, eager=True):
+        if "_p" in df.columns:
+            looked_up.extend(r._p for r in df.collect())
+        return checkpoint(df, eager)
+
+    monkeypatch.setattr(type(parts), "checkpoint", recorded)
+    walks = {r.origin_part: (r.terminal_part, r.chain_length) for r in reconcile.resolve_chains(parts).collect()}
+    assert walks == {"p0": ("p3", 4), "p1": ("p3", 3), "p2": ("p3", 2)}
+    assert sorted(looked_up) == ["p1", "p2", "p3"]
