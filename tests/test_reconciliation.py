@@ -96,3 +96,11 @@ def test_chain_steps_look_only_among_named_replacements(spark, monkeypatch):
     walks = {r.origin_part: (r.terminal_part, r.chain_length) for r in reconcile.resolve_chains(parts).collect()}
     assert walks == {"p0": ("p3", 4), "p1": ("p3", 3), "p2": ("p3", 2)}
     assert sorted(looked_up) == ["p1", "p2", "p3"]
+
+
+def test_error_digest_reconciles_recent_lists_only(spark, sf_mid, monkeypatch):
+    seen, deduplicate = [], reconcile.deduplicate_parts
+    monkeypatch.setattr(recon.R, "deduplicate_parts", lambda lines: seen.append(lines) or deduplicate(lines))
+    recon.error_digest(spark, sf_mid)
+    (lines,) = seen
+    assert 0 < lines.select("price_list_id").distinct().count() < read_table(spark, sf_mid, "price_lines").select("price_list_id").distinct().count()
