@@ -104,3 +104,8 @@ def test_error_digest_reconciles_recent_lists_only(spark, sf_mid, monkeypatch):
     recon.error_digest(spark, sf_mid)
     (lines,) = seen
     assert 0 < lines.select("price_list_id").distinct().count() < read_table(spark, sf_mid, "price_lines").select("price_list_id").distinct().count()
+
+
+def test_streamed_lists_are_deduplicated_once(spark, sf_small):
+    rows = streams._reconcile(read_table(spark, sf_small, "price_lines"))
+    assert "price_lines.parquet" not in rows._jdf.queryExecution().executedPlan().toString()
