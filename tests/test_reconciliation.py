@@ -109,3 +109,10 @@ def test_error_digest_reconciles_recent_lists_only(spark, sf_mid, monkeypatch):
 def test_streamed_lists_are_deduplicated_once(spark, sf_small):
     rows = streams._reconcile(read_table(spark, sf_small, "price_lines"))
     assert "price_lines.parquet" not in rows._jdf.queryExecution().executedPlan().toString()
+
+
+def test_parts_stay_where_later_joins_need_them(spark, sf_small):
+    parts = reconcile.materialize_parts(reconcile.deduplicate_parts(read_table(spark, sf_small, "price_lines")))
+    grouped = parts.groupBy("price_list_id", "part_number").count()
+    assert "Exchange" not in grouped._jdf.queryExecution().executedPlan().toString()
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
