@@ -116,3 +116,11 @@ def test_parts_stay_where_later_joins_need_them(spark, sf_small):
     grouped = parts.groupBy("price_list_id", "part_number").count()
     assert "Exchange" not in grouped._jdf.queryExecution().executedPlan().toString()
     assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+
+
+def test_exported_rows_meet_their_manifest_without_a_shuffle(spark, sf_small, tmp_path, monkeypatch):
+    exported, write = [], recon.X.write_exports
+    monkeypatch.setattr(recon.X, "write_exports", lambda rows, path: exported.append(rows) or write(rows, path))
+    manifest = recon.publish_price_exports(spark, sf_small, f"{tmp_path}/out")
+    assert "Exchange hashpartitioning" not in exported[0]._jdf.queryExecution().executedPlan().toString()
+    assert sorted(spark.read.parquet(f"{tmp_path}/out/manifest").collect()) == sorted(manifest.collect())
