@@ -8,10 +8,11 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from partsledger.llm import queries
+from partsledger.llm import forest, queries
 from partsledger.llm.caps import group_vectors
 from partsledger.llm.components import connected_components
-from partsledger.llm.forest import group_documents
+from partsledger.llm.forest import group_documents, joining_links
+from partsledger.llm.store import stored
 
 
 def groups(ids, linked):
@@ -72,6 +73,38 @@ def test_pair_among_texts_nearly_as_alike(spark):
     assert {r.doc_id: r.component_id for r in got} == {i: 17 if i == 299 else i for i in texts}
 
 
+def test_texts_nearly_as_alike_take_no_row_per_pair(spark, monkeypatch):
+    counts = []
+
+    def counted(df):
+        counts.append(stored(df))
+        return counts[-1]
+
+    monkeypatch.setattr(forest, "stored", counted)
+    monkeypatch.setattr(forest, "discard", lambda *tables: None)
+    base = [f"w{i}" for i in range(150)]
+    texts = [(i, " ".join(base[:60] + [f"x{i}v{j}" for j in range(13)] + base[73:])) for i in range(300)]
+    got = group_documents(spark.createDataFrame(texts, "doc_id long, text string"), width=5).collect()
+    assert all(r.kept for r in got)
+    # One row per text and tree, and as many again where tasks meet; the texts make 44,850 pairs.
+    assert max(t.count() for t in counts) <= 2 * forest.TREES * len(texts)
+
+
+def test_links_join_what_similar_sets_connect():
+    draw = np.random.default_rng(6)
+    base = draw.choice(1000, (12, 40), replace=True)
+    sets = [np.unique(np.where(draw.random(40) < 0.07, draw.integers(0, 1000, 40), base[i % 12])).astype(np.uint64) for i in range(90)]
+    components, asks, asked = np.arange(90) // 2, np.arange(90) % 3 > 0, np.arange(90) % 5 > 0
+    similar = [
+        (x, y) for x in range(90) for y in range(90)
+        if asks[x] and asked[y] and 100 * len(np.intersect1d(sets[x], sets[y])) >= 80 * len(np.union1d(sets[x], sets[y]))
+    ]
+    own = [(i, i + 1) for i in range(0, 90, 2)]
+    links = joining_links(sets, components, asks, asked, 80)
+    assert groups(range(90), own + links) == groups(range(90), own + similar) != groups(range(90), own)
+    assert set(links) <= set(similar) and len(links) < 45
+
+
 def test_texts_with_one_partner_in_a_large_group(spark):
     base = [f"w{i}" for i in range(150)]
     texts = {}
