@@ -25,7 +25,7 @@ from partsledger.operators import exports as X
 from partsledger.operators import history as H
 from partsledger.operators import ledger as G
 from partsledger.plans import ingest, reconciliation
-from partsledger.session import checkpoint_dir, materialize
+from partsledger.session import checkpoint_dir, store_table
 from partsledger.sources.tables import read_table
 from partsledger.sources.versions import Store
 
@@ -41,7 +41,7 @@ def _merge(store: Store, items: DataFrame, lists: DataFrame) -> bool:
         stored = store.read("key_states")
         whole = len(store.tables["key_states"]) >= COMPACT_AFTER
         prior = _newest(stored if whole else stored.join(touched, "supplier", "left_semi"))
-    folded = materialize(H.fold_keys(H.merge_events(items, lists), prior))
+    folded = store_table(H.fold_keys(H.merge_events(items, lists), prior))
     store.write("versions", H.finished_versions(folded))
     states = folded.select(*H.KEY, F.col("state").dropFields("out").alias("state"))
     if whole:
